@@ -45,15 +45,10 @@ def percent(r: Column) -> Column:
     return F.round(r * F.lit(100.0), 2)
 
 
-def profile_missing(df: DataFrame, nan_is_missing: bool = True) -> DataFrame:
-    """Per column: row count, missing count, missing ratio and percentage.
-
-    Missing means NULL, and NaN in FLOAT and DOUBLE columns unless ``nan_is_missing`` is
-    False. Empty strings, empty lists and structs holding NULL fields are values.
-    """
-    fields = df.schema.fields
-    if not fields:
-        return empty_frame(df.sparkSession, MISSING_SCHEMA)
+def missing_spec(schema: T.StructType, nan_is_missing: bool = True):
+    """Aggregates of the missing-value profile, and the step that turns their single row
+    into one row per column. Shared by batch profiles and running (streaming) ones."""
+    fields = schema.fields
     aggs = [F.count(F.lit(1)).alias("row_count")]
     aggs += [
         F.count_if(is_missing(col(f.name), f.dataType, nan_is_missing)).alias(f"m{i}")
@@ -63,15 +58,31 @@ def profile_missing(df: DataFrame, nan_is_missing: bool = True) -> DataFrame:
         F.struct(F.lit(f.name).alias("column_name"), F.col(f"m{i}").alias("null_count"))
         for i, f in enumerate(fields)
     ]
-    out = _unpivot(df.agg(*aggs), rows, ["row_count"])
-    r = ratio(F.col("null_count"), F.col("row_count"))
-    return out.select(
-        "column_name",
-        F.col("row_count").cast("bigint"),
-        F.col("null_count").cast("bigint"),
-        r.alias("null_ratio"),
-        percent(r).alias("null_pct"),
-    )
+
+    def finish(stats: DataFrame) -> DataFrame:
+        out = _unpivot(stats, rows, ["row_count"])
+        r = ratio(F.col("null_count"), F.col("row_count"))
+        return out.select(
+            "column_name",
+            F.col("row_count").cast("bigint"),
+            F.col("null_count").cast("bigint"),
+            r.alias("null_ratio"),
+            percent(r).alias("null_pct"),
+        )
+
+    return aggs, finish
+
+
+def profile_missing(df: DataFrame, nan_is_missing: bool = True) -> DataFrame:
+    """Per column: row count, missing count, missing ratio and percentage.
+
+    Missing means NULL, and NaN in FLOAT and DOUBLE columns unless ``nan_is_missing`` is
+    False. Empty strings, empty lists and structs holding NULL fields are values.
+    """
+    if not df.schema.fields:
+        return empty_frame(df.sparkSession, MISSING_SCHEMA)
+    aggs, finish = missing_spec(df.schema, nan_is_missing)
+    return finish(df.agg(*aggs))
 
 
 def imputation_candidates(df: DataFrame, nan_is_missing: bool = True) -> DataFrame:
@@ -114,21 +125,32 @@ def numeric_row(name: str, tag: str) -> Column:
     )
 
 
+def numeric_fields(schema: T.StructType, columns=None) -> list[T.StructField]:
+    fields = [f for f in schema.fields if is_numeric(f.dataType)]
+    if columns is not None:
+        wanted = set(columns)
+        fields = [f for f in fields if f.name in wanted]
+    return fields
+
+
+def numeric_spec(schema: T.StructType, columns=None):
+    """Aggregates of the numeric profile and the step that unpivots their row."""
+    fields = numeric_fields(schema, columns)
+    aggs = [a for i, f in enumerate(fields) for a in numeric_aggregates(f.name, f.dataType, str(i))]
+    rows = [numeric_row(f.name, str(i)) for i, f in enumerate(fields)]
+    return aggs, lambda stats: _unpivot(stats, rows)
+
+
 def profile_numeric(df: DataFrame, columns=None) -> DataFrame:
     """Per numeric column: present count, mean, sample standard deviation, min and max.
 
     NULL and NaN are left out. Statistics are DOUBLE; the deviation is NULL below two
     values and every statistic is NULL when no value is present.
     """
-    fields = [f for f in df.schema.fields if is_numeric(f.dataType)]
-    if columns is not None:
-        wanted = set(columns)
-        fields = [f for f in fields if f.name in wanted]
-    if not fields:
+    if not numeric_fields(df.schema, columns):
         return empty_frame(df.sparkSession, NUMERIC_SCHEMA)
-    aggs = [a for i, f in enumerate(fields) for a in numeric_aggregates(f.name, f.dataType, str(i))]
-    rows = [numeric_row(f.name, str(i)) for i, f in enumerate(fields)]
-    return _unpivot(df.agg(*aggs), rows)
+    aggs, finish = numeric_spec(df.schema, columns)
+    return finish(df.agg(*aggs))
 
 
 def text_aggregates(name: str, tag: str, unicode_letters: bool = False) -> list[Column]:
@@ -147,9 +169,15 @@ def profile_text(df: DataFrame, unicode_letters: bool = False) -> DataFrame:
     ``unicode_letters``, any letter of any script or the space). NULLs count in neither
     of the last two counts and an empty string in neither.
     """
-    fields = [f for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    if not fields:
+    if not [f for f in df.schema.fields if isinstance(f.dataType, T.StringType)]:
         return empty_frame(df.sparkSession, TEXT_SCHEMA)
+    aggs, finish = text_spec(df.schema, unicode_letters)
+    return finish(df.agg(*aggs))
+
+
+def text_spec(schema: T.StructType, unicode_letters: bool = False):
+    """Aggregates of the text profile and the step that unpivots their row."""
+    fields = [f for f in schema.fields if isinstance(f.dataType, T.StringType)]
     aggs = [F.count(F.lit(1)).alias("row_count")]
     aggs += [a for i, f in enumerate(fields) for a in text_aggregates(f.name, str(i), unicode_letters)]
     rows = [
@@ -161,14 +189,18 @@ def profile_text(df: DataFrame, unicode_letters: bool = False) -> DataFrame:
         )
         for i, f in enumerate(fields)
     ]
-    out = _unpivot(df.agg(*aggs), rows, ["row_count"])
-    return out.select(
-        "column_name",
-        F.col("row_count").cast("bigint"),
-        "null_count",
-        "non_alpha_count",
-        "with_letter_count",
-    )
+
+    def finish(stats: DataFrame) -> DataFrame:
+        out = _unpivot(stats, rows, ["row_count"])
+        return out.select(
+            "column_name",
+            F.col("row_count").cast("bigint"),
+            "null_count",
+            "non_alpha_count",
+            "with_letter_count",
+        )
+
+    return aggs, finish
 
 
 def missing_profile_by_period(

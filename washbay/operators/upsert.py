@@ -1,0 +1,98 @@
+"""Keyed merge of newer records into a table stored in hash buckets of its key.
+
+The target is a parquet table partitioned by ``key_bucket`` (a hash of the key). A
+merge finds the changed keys by joining the incoming records with the target, then
+rewrites only the buckets those keys fall in: the bucket contents are staged first and
+then swapped in with a dynamic partition overwrite. Unchanged buckets are never read
+or written, and merging the same input again finds no change and writes nothing.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from washbay.functions.columns import col
+
+BUCKET = "key_bucket"
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def create_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write ``df`` as the target table, partitioned by the hash bucket of ``key``."""
+    df.withColumn(BUCKET, bucket_of(col(key), buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def merge_newer(
+    spark: SparkSession,
+    path: str,
+    staging: str,
+    incoming: DataFrame,
+    key: str,
+    version: str,
+    incoming_version: str,
+    replaced: list[str],
+    buckets: int,
+) -> int:
+    """Merge ``incoming`` (one row per key) into the target; return the number of changed keys.
+
+    A key present in both is updated only when ``incoming_version`` is strictly newer than
+    the target's ``version``: the ``replaced`` columns take the incoming values (NULLs
+    included) and ``version`` becomes the incoming version. A new key is inserted with the
+    incoming columns and NULL elsewhere. Keys only in the target stay as they are.
+    """
+    staging = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
+    target = spark.read.parquet(path)
+    columns = [c for c in target.columns if c != BUCKET]
+    schema = {f.name: f.dataType for f in target.schema.fields}
+    inc = incoming.select(
+        col(key).alias("__key"),
+        col(incoming_version).alias("__version"),
+        *[col(c).alias(f"__in_{c}") for c in replaced],
+    )
+    bucket = bucket_of(F.col("__key"), buckets)
+    current = target.select(*[col(c) for c in columns], col(BUCKET))
+    probe = inc.withColumn(BUCKET, bucket)
+    matched = probe.join(current, (F.col("__key") == col(key)) & (probe[BUCKET] == current[BUCKET]), "left")
+    is_new = col(key).isNull()
+    newer = F.col("__version") > col(version)
+    changed = matched.where(is_new | newer)
+
+    def merged(c: str) -> Column:
+        if c == key:
+            return F.col("__key").alias(c)
+        if c == version:
+            return F.col("__version").cast(schema[c]).alias(c)
+        if c in replaced:
+            return F.col(f"__in_{c}").cast(schema[c]).alias(c)
+        return F.when(is_new, F.lit(None).cast(schema[c])).otherwise(col(c)).alias(c)
+
+    updates = changed.select(*[merged(c) for c in columns], probe[BUCKET].alias(BUCKET))
+    updates.write.mode("overwrite").parquet(staging + "/updates")
+    updates = spark.read.parquet(staging + "/updates")
+    n_changed = updates.count()
+    if n_changed == 0:
+        return 0
+    touched = [r[BUCKET] for r in updates.select(BUCKET).distinct().collect()]
+    kept = spark.read.parquet(path).where(col(BUCKET).isin(touched)).join(
+        updates.select(col(key)), key, "left_anti"
+    )
+    rewritten = kept.select(*[col(c) for c in columns], col(BUCKET)).unionByName(updates)
+    rewritten.write.mode("overwrite").partitionBy(BUCKET).parquet(staging + "/buckets")
+    (
+        spark.read.parquet(staging + "/buckets")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+    return n_changed
