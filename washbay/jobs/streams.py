@@ -44,7 +44,7 @@ def stream_daily_profile(spark: SparkSession, folder: str, files_per_batch: int
         _events(spark, folder, files_per_batch), "rated_at", "rating", run.path("daily"), run.path("checkpoint")
     )
     streams.run_to_end(q)
-    return run.read("daily").selectExpr(
+    return run.read("daily").drop("event_month").selectExpr(
         "event_day", "row_count", "missing_values as missing_ratings", "mean_value as mean_rating"
     )
 
