@@ -9,11 +9,13 @@ from pyspark.sql import types as T
 from washbay.functions.columns import col, field_map, is_numeric, present, require_columns
 from washbay.operators.values import distinct_counts
 
-# HyperLogLog++ relative standard deviation: 1%, so a 5% error is five deviations away.
-DISTINCT_RSD = 0.01
+# HyperLogLog++ relative standard deviation. 1.5% gives 2^13 registers (a standard error
+# of 1.15%), so a 5% error lies more than four standard errors away; each halving of the
+# deviation quadruples the registers and, measured, doubles the per-row cost.
+DISTINCT_RSD = 0.015
 # Columns estimated at or below this many distinct values are recounted exactly; their
 # exact (column, value) pairs are few, so that second pass shuffles almost nothing.
-EXACT_BELOW = 1000
+EXACT_BELOW = 10_000
 
 
 def approx_distinct(df: DataFrame, columns=None, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:

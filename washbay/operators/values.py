@@ -87,22 +87,29 @@ def fit_column_values(df: DataFrame, strategies: dict[str, str], nan_is_missing:
         key = v if strategies[f.name] == "mode" else F.lit(None).cast(struct)
         elements.append(F.struct(F.lit(i).alias("ci"), key.alias("k"), v.alias("v")))
     pairs = df.select(F.inline(F.array(*elements)))
+    # Minimum and maximum are taken per numeric slot: scalar buffers keep both
+    # aggregations on the hash-based path (struct-typed buffers would force a sort).
+    extreme_slots = sorted({slots[f.name] for f in fields if strategies[f.name] != "mode"})
+    slot_names = [struct.fields[j].name for j in extreme_slots]
     counted = pairs.groupBy("ci", "k").agg(
-        F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
+        F.count("v").alias("n"),
+        *[F.min(F.col("v").getField(n)).alias(f"lo_{n}") for n in slot_names],
+        *[F.max(F.col("v").getField(n)).alias(f"hi_{n}") for n in slot_names],
     )
     best = counted.groupBy("ci").agg(
         F.min(F.when(F.col("k").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("k").alias("val")))).alias(
             "best"
         ),
-        F.min("lo").alias("lo"),
-        F.max("hi").alias("hi"),
+        *[F.min(f"lo_{n}").alias(f"lo_{n}") for n in slot_names],
+        *[F.max(f"hi_{n}").alias(f"hi_{n}") for n in slot_names],
     )
+    none = F.lit(None).cast("string")
     rows = best.select(
         "ci",
         (-F.col("best.neg")).alias("mode_count"),
         slot_text(F.col("best.val"), struct).alias("mode_text"),
-        slot_text(F.col("lo"), struct).alias("lo_text"),
-        slot_text(F.col("hi"), struct).alias("hi_text"),
+        F.coalesce(none, *[F.col(f"lo_{n}").cast("string") for n in slot_names]).alias("lo_text"),
+        F.coalesce(none, *[F.col(f"hi_{n}").cast("string") for n in slot_names]).alias("hi_text"),
     ).collect()
     by_index = {r["ci"]: r for r in rows}
     out = []
