@@ -1,0 +1,32 @@
+import datetime as dt
+import tempfile
+
+from washbay.operators import upsert
+
+T0, T1, T2 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1), dt.datetime(2022, 1, 1)
+
+
+def test_newer_rows_replace_older_new_keys_insert_and_rerun_changes_nothing(spark):
+    target = spark.createDataFrame(
+        [(1, "a", 10, "keep", T1), (2, "b", 20, "keep", T1), (3, "c", 30, "keep", T1)],
+        "id bigint, title string, n int, extra string, loaded_at timestamp_ntz",
+    )
+    incoming = spark.createDataFrame(
+        [(2, "B", None, T2), (3, "C", 33, T0), (4, "D", 40, T2)],
+        "id bigint, title string, n int, arrived_at timestamp_ntz",
+    )
+    root = tempfile.mkdtemp(prefix="upsert-")
+    path = f"{root}/target"
+    upsert.create_bucketed(target, path, "id", 4)
+    changed = upsert.merge_newer(spark, path, f"{root}/staging", incoming, "id", "loaded_at", "arrived_at", ["title", "n"], 4)
+    assert changed == 2
+    got = {r["id"]: tuple(r) for r in upsert.read_bucketed(spark, path).collect()}
+    assert got == {
+        1: (1, "a", 10, "keep", T1),
+        2: (2, "B", None, "keep", T2),
+        3: (3, "c", 30, "keep", T1),
+        4: (4, "D", 40, None, T2),
+    }
+    again = upsert.merge_newer(spark, path, f"{root}/staging", incoming, "id", "loaded_at", "arrived_at", ["title", "n"], 4)
+    assert again == 0
+    assert {r["id"]: tuple(r) for r in upsert.read_bucketed(spark, path).collect()} == got
