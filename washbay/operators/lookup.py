@@ -32,9 +32,9 @@ def flag_known(
     if n_keys <= broadcast_limit:
         joined = df.join(F.broadcast(marked), col(key) == F.col("__k"), "left")
     else:
-        salted_keys = marked.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        probe = df.withColumn("__salt", F.pmod(F.xxhash64(col(salt_by)), F.lit(salts)).cast("int"))
+        salted_keys = marked.withColumn("__ksalt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        probe = df.withColumn("__psalt", F.pmod(F.xxhash64(col(salt_by)), F.lit(salts)).cast("int"))
         joined = probe.join(
-            salted_keys, (col(key) == F.col("__k")) & (F.col("__salt") == salted_keys["__salt"]), "left"
-        ).drop(probe["__salt"]).drop(salted_keys["__salt"])
+            salted_keys, (col(key) == F.col("__k")) & (F.col("__psalt") == F.col("__ksalt")), "left"
+        ).drop("__psalt", "__ksalt")
     return joined.withColumn(flag, F.coalesce(F.col("__known"), F.lit(False))).drop("__k", "__known")
