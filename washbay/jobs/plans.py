@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from washbay.storage import RunFolder
 OUTCOME_SCHEMA = "plan_id int, valid boolean, output_rows bigint, output_columns int, error string"
 
 
-def run_stored_plans(spark: SparkSession, folder: str) -> DataFrame:
+def run_stored_plans(spark: SparkSession, folder: str, parallel_plans: int = 4) -> DataFrame:
     """Validate every stored plan against its table's schema, then run the valid ones.
 
     All plans are validated before any job starts. Each valid plan's result is written
@@ -40,12 +41,16 @@ def run_stored_plans(spark: SparkSession, folder: str) -> DataFrame:
         except PlanError as e:
             checked[plan_id] = (None, None, str(e))
     run = RunFolder(spark, "stored_plans")
-    outcomes = []
-    for plan_id, (table, steps, error) in checked.items():
+
+    def execute(plan_id: int):
+        table, steps, error = checked[plan_id]
         if error is not None:
-            outcomes.append((plan_id, False, None, None, error))
-            continue
+            return (plan_id, False, None, None, error)
         result = run.write(run_plan(load(spark, folder, table), steps), f"plan_{plan_id}/table")
         run.write_json(plan_to_json(steps), f"plan_{plan_id}/plan")
-        outcomes.append((plan_id, True, result.count(), len(result.columns), None))
+        return (plan_id, True, result.count(), len(result.columns), None)
+
+    # Plans are independent, so their jobs are submitted side by side and share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_plans, len(checked)))) as pool:
+        outcomes = list(pool.map(execute, sorted(checked)))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)

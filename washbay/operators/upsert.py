@@ -25,7 +25,8 @@ def bucket_of(key: Column, buckets: int) -> Column:
 
 def create_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
     """Write ``df`` as the target table, partitioned by the hash bucket of ``key``."""
-    df.withColumn(BUCKET, bucket_of(col(key), buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    keyed = df.withColumn(BUCKET, bucket_of(col(key), buckets))
+    keyed.repartition(col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
@@ -87,7 +88,7 @@ def merge_newer(
         updates.select(col(key)), key, "left_anti"
     )
     rewritten = kept.select(*[col(c) for c in columns], col(BUCKET)).unionByName(updates)
-    rewritten.write.mode("overwrite").partitionBy(BUCKET).parquet(staging + "/buckets")
+    rewritten.repartition(col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging + "/buckets")
     (
         spark.read.parquet(staging + "/buckets")
         .write.mode("overwrite")
