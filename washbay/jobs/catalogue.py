@@ -35,6 +35,11 @@ def catalogue_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile.profile_missing(movies(spark, folder))
 
 
+def catalogue_text_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs and character quality of every catalogue text column (titles, colours, dates as text)."""
+    return profile.profile_text(movies(spark, folder))
+
+
 def catalogue_imputation_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return profile.imputation_candidates(movies(spark, folder))
 
