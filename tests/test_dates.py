@@ -6,7 +6,7 @@ from washbay.operators import dates
 
 
 @pytest.fixture
-def reference_dates(spark):
+def calendar_rows(spark):
     rows = [
         (dt.date(2000, 1, 1), dt.datetime(2000, 1, 1, 12, 0), dt.date(2001, 1, 1)),
         (dt.date(2000, 2, 1), dt.datetime(2000, 2, 1, 12, 0), dt.date(2002, 1, 1)),
@@ -19,12 +19,12 @@ def col(df, name):
     return [r[name] for r in df.collect()]
 
 
-def test_reference_parts_durations_and_day_types(reference_dates):
-    assert col(dates.extract(reference_dates, ["date"], "year"), "date_year_extracted") == [2000] * 3
-    assert col(dates.extract(reference_dates, ["datetime"], "hour"), "datetime_hour_extracted") == [12] * 3
-    assert col(dates.duration(reference_dates, "date", "date2"), "date_date2_duration") == [366, 700, 1036]
+def test_parts_durations_and_day_types(calendar_rows):
+    assert col(dates.extract(calendar_rows, ["date"], "year"), "date_year_extracted") == [2000] * 3
+    assert col(dates.extract(calendar_rows, ["datetime"], "hour"), "datetime_hour_extracted") == [12] * 3
+    assert col(dates.duration(calendar_rows, "date", "date2"), "date_date2_duration") == [366, 700, 1036]
     # 2000-01-01 was a Saturday, 2000-02-01 a Tuesday and 2000-03-01 a Wednesday.
-    assert col(dates.extract(reference_dates, ["date"], "weekday"), "date_weekday_extracted") == [
+    assert col(dates.extract(calendar_rows, ["date"], "weekday"), "date_weekday_extracted") == [
         "weekend",
         "weekday",
         "weekday",
@@ -78,11 +78,11 @@ def test_text_columns_are_parsed_before_extraction(spark):
     assert col(dates.extract(df, "s", "minute"), "s_minute_extracted") == [8, None]
 
 
-def test_unknown_parts_and_columns_fail(spark, reference_dates):
+def test_unknown_parts_and_columns_fail(spark, calendar_rows):
     with pytest.raises(ValueError):
-        dates.extract(reference_dates, ["date"], "fortnight")
+        dates.extract(calendar_rows, ["date"], "fortnight")
     with pytest.raises(ValueError):
-        dates.extract(reference_dates, ["nope"], "year")
+        dates.extract(calendar_rows, ["nope"], "year")
     df = spark.createDataFrame([(2000,)], "y int")
     with pytest.raises(ValueError):
         dates.extract(df, "y", "year")

@@ -11,7 +11,7 @@ from washbay.operators import impute
 from tests.test_profile import IMPUTE_ROWS
 
 
-def test_reference_imputation_at_half_with_min(spark):
+def test_imputation_at_half_with_min(spark):
     df = spark.createDataFrame(IMPUTE_ROWS, "State string, Zipcode string, value double")
     out = impute.impute(df, 0.5, "min")
     assert out.columns == ["Zipcode", "value"]

@@ -58,7 +58,7 @@ def test_ratio_equal_to_threshold_is_not_a_drop_candidate(spark):
     assert profile.drop_candidates(df, 0.49).count() == 2
 
 
-def test_numeric_profile_of_the_reference_rows(spark):
+def test_numeric_profile_of_ages_and_incomes(spark):
     rows = [(25, 50000, "a"), (30, 60000, "b"), (35, 70000, "c"), (40, 80000, "d"), (45, 90000, "e")]
     df = spark.createDataFrame(rows, "Age int, Income int, City string")
     p = by_name(profile.profile_numeric(df))

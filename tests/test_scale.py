@@ -16,7 +16,7 @@ def ten_twenty_thirty(spark):
     return spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "id bigint, value bigint")
 
 
-def test_minmax_and_standard_of_the_reference_rows(ten_twenty_thirty):
+def test_minmax_and_standard_of_ten_twenty_thirty(ten_twenty_thirty):
     assert values(scale.scale(ten_twenty_thirty, ["value"], "minmax"), "normalized_value") == [0.0, 0.5, 1.0]
     assert values(scale.scale(ten_twenty_thirty, ["value"], "standard"), "normalized_value") == [-1.0, 0.0, 1.0]
 
