@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from washbay.jobs.ratings import FIT_CUTOFF, apply_rows, fit_rows, ratings
+from washbay.jobs.ratings import FIT_CUTOFF, apply_rows, fillable_columns, fit_rows, ratings
 from washbay.jobs.tables import table_path
 from washbay.operators import impute
 from washbay.operators.impute import load_imputation
@@ -62,7 +62,10 @@ def stream_fill_from_earlier_fit(spark: SparkSession, folder: str, files_per_bat
     """Fit modes on earlier events and store them before the stream starts; the stream of
     later events is filled from the stored values only."""
     run = RunFolder(spark, "stream_fill")
-    fitted = impute.fit_imputation(fit_rows(ratings(spark, folder), FIT_CUTOFF), None, "mode", only_missing=False)
+    df = ratings(spark, folder)
+    fitted = impute.fit_imputation(
+        fit_rows(df, FIT_CUTOFF), None, "mode", columns=fillable_columns(df), only_missing=False
+    )
     stored = load_imputation(run.write(fitted.to_frame(spark), "fill_values"))
     later = apply_rows(_events(spark, folder, files_per_batch), FIT_CUTOFF)
     q = streams.start_fill(later, stored, run.path("filled"), run.path("checkpoint"))
