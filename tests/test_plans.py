@@ -59,7 +59,7 @@ def test_chained_steps_fit_on_the_previous_output(table):
 def test_stored_plans(spark, sf001):
     out = {r["plan_id"]: r for r in stored.run_stored_plans(spark, sf001).collect()}
     assert len(out) == 8
-    assert [p for p, r in out.items() if not r["valid"]] == [6, 7]
+    assert sorted(p for p, r in out.items() if not r["valid"]) == [6, 7]
     assert out[6]["output_rows"] is None and out[7]["output_columns"] is None
     movies = spark.read.parquet(f"{sf001}/movies.parquet")
     assert out[1]["output_rows"] == movies.count() and out[1]["output_columns"] == len(movies.columns) + 2

@@ -19,7 +19,7 @@ def run_stored_plans(spark: SparkSession, folder: str, parallel_plans: int = 4)
 
     All plans are validated before any job starts. Each valid plan's result is written
     with the plan beside it; the outcome row gives its row and column counts. An invalid
-    plan runs nothing and carries NULL counts and the reason.
+    plan runs nothing and has NULL counts; the written outcomes table also keeps the reason.
     """
     rows = load(spark, folder, "plans").collect()
     by_plan = defaultdict(list)
@@ -53,4 +53,5 @@ def run_stored_plans(spark: SparkSession, folder: str, parallel_plans: int = 4)
     # Plans are independent, so their jobs are submitted side by side and share the cluster.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_plans, len(checked)))) as pool:
         outcomes = list(pool.map(execute, sorted(checked)))
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+    report = run.write(spark.createDataFrame(outcomes, OUTCOME_SCHEMA), "outcomes")
+    return report.select("plan_id", "valid", "output_rows", "output_columns").orderBy("plan_id")
