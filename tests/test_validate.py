@@ -32,13 +32,17 @@ def test_first_failing_reason_wins(spark):
     }
 
 
-def test_salted_lookup_matches_broadcast_lookup(spark):
+def test_split_lookup_matches_broadcast_lookup(spark):
     keys = spark.createDataFrame([(k,) for k in range(50)], "movie_id bigint")
-    probe = spark.createDataFrame([(i, i % 7 if i % 3 else 99) for i in range(300)], "rating_id bigint, movie_id bigint")
-    a = flag_known(probe, keys, "movie_id", "known", "rating_id").collect()
-    b = flag_known(probe, keys, "movie_id", "known", "rating_id", broadcast_limit=0, salts=4).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
-    assert sum(r["known"] for r in a) == sum(1 for i in range(300) if i % 3)
+    # Key 1 holds a third of the probe rows; 99 is unknown; some keys are NULL.
+    rows = [(i, 1 if i % 3 == 0 else (None if i % 17 == 0 else (99 if i % 5 == 0 else i % 40))) for i in range(300)]
+    probe = spark.createDataFrame(rows, "rating_id bigint, movie_id bigint")
+    a = flag_known(probe, keys, "movie_id", "known").collect()
+    b = flag_known(probe, keys, "movie_id", "known", broadcast_limit=0, hot_share=0.2).collect()
+    c = flag_known(probe, keys, "movie_id", "known", broadcast_limit=0, hot_share=1.0).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b)) == sorted(map(tuple, c))
+    want = sum(1 for _, m in rows if m is not None and m < 50)
+    assert sum(r["known"] for r in a) == want and len(a) == 300
 
 
 def test_latest_versions_keep_the_newest_row(spark):

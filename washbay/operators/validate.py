@@ -23,7 +23,7 @@ def rating_checks(
     present and on the ``step`` grid within ``lowest..highest``, and the film was not
     watched after the calendar date of the rating.
     """
-    flagged = flag_known(ratings, movies, "movie_id", "__film_known", salt_by="rating_id")
+    flagged = flag_known(ratings, movies, "movie_id", "__film_known")
     r = F.col("rating")
     on_grid = (r / F.lit(step)) == F.floor(r / F.lit(step))
     bad_rating = r.isNull() | F.isnan(r) | (r < F.lit(lowest)) | (r > F.lit(highest)) | ~on_grid
