@@ -14,6 +14,7 @@ from washbay.storage import RunFolder
 
 
 def movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The film catalogue table."""
     return load(spark, folder, "movies")
 
 
@@ -28,10 +29,12 @@ def catalogue_text_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalogue_numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Present count, mean, sample deviation, min and max of every numeric catalogue column."""
     return profile.profile_numeric(movies(spark, folder))
 
 
 def catalogue_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, missing count, ratio and percentage of every catalogue column."""
     return profile.profile_missing(movies(spark, folder))
 
 
@@ -41,10 +44,12 @@ def catalogue_text_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalogue_imputation_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue columns with at least one missing value, which imputation must fill."""
     return profile.imputation_candidates(movies(spark, folder))
 
 
 def catalogue_drop_candidates(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Catalogue columns more than ``threshold`` missing, which imputation would drop."""
     return profile.drop_candidates(movies(spark, folder), threshold)
 
 
@@ -60,10 +65,12 @@ def catalogue_sparse_column_drop(spark: SparkSession, folder: str, threshold: fl
 
 
 def catalogue_numeric_mode_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric catalogue columns with gaps filled by their mode; other columns untouched."""
     return impute.impute(movies(spark, folder), None, "mode", categorical=False)
 
 
 def catalogue_numeric_min_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric catalogue columns with gaps filled by their minimum; other columns untouched."""
     return impute.impute(movies(spark, folder), None, "min", categorical=False)
 
 
@@ -73,51 +80,63 @@ def catalogue_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalogue_budget_minmax(spark: SparkSession, folder: str) -> DataFrame:
+    """The budget min-max scaled to -1..1, appended as ``normalized_budget``."""
     return scale.scale(movies(spark, folder), ["budget"], "minmax", (-1.0, 1.0))
 
 
 def catalogue_standardised_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Duration, gross and score standardised in one fit, appended as ``normalized_<c>``."""
     return scale.scale(movies(spark, folder), ["duration", "gross", "imdb_score"], "standard")
 
 
 def catalogue_release_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The release year of each record, from ``title_date``."""
     return dates.extract(movies(spark, folder), ["title_date"], "year")
 
 
 def catalogue_release_day_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each release date falls on a weekend (ISO Saturday, Sunday) or a weekday."""
     return dates.extract(movies(spark, folder), ["title_date"], "weekday", weekend_days=(6, 7))
 
 
 def catalogue_premiere_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-text premiere dates parsed strictly to TIMESTAMP_NTZ; bad text gives NULL."""
     return dates.parse_dates(movies(spark, folder), ["premiere_text"])
 
 
 def catalogue_titled_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue records that have a title."""
     return text.drop_null_text(movies(spark, folder), "movie_title")
 
 
 def catalogue_stripped_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles stripped to ASCII letters and spaces, in place."""
     return text.strip_text(movies(spark, folder), "movie_title")
 
 
 def catalogue_text_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaning operation per text column in one job: titles both, colour drop_nulls, premiere text strip."""
     ops = {"movie_title": "both", "color": "drop_nulls", "premiere_text": "strip"}
     return text.clean_text(movies(spark, folder), ops)
 
 
 def catalogue_scaling_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric catalogue columns worth min-max scaling, with the reason."""
     return recommend.recommend_scaling(movies(spark, folder))
 
 
 def catalogue_threshold_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate drop thresholds and what each would drop and leave to fill."""
     return recommend.recommend_thresholds(movies(spark, folder))
 
 
 def catalogue_date_column_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue columns holding dates, and whether a duration between two is possible."""
     return recommend.recommend_date_columns(movies(spark, folder))
 
 
 def catalogue_text_cleaning_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue text columns to clean, and how."""
     return recommend.recommend_text_cleaning(movies(spark, folder))
 
 

@@ -29,38 +29,52 @@ def fillable_columns(df: DataFrame) -> list[str]:
 
 
 def ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating events table."""
     return load(spark, folder, "ratings")
 
 
+def wall_clock(moment: datetime):
+    """A TIMESTAMP_NTZ literal from text, so neither the driver's nor the session's zone applies."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def fit_rows(df: DataFrame, cutoff: datetime = FIT_CUTOFF) -> DataFrame:
-    return df.where(F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    """Events rated before the cutoff: the ones statistics are fitted on."""
+    return df.where(F.col("rated_at") < wall_clock(cutoff))
 
 
 def apply_rows(df: DataFrame, cutoff: datetime = FIT_CUTOFF) -> DataFrame:
-    return df.where(F.col("rated_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    """Events rated at or after the cutoff: the ones fitted statistics are applied to."""
+    return df.where(F.col("rated_at") >= wall_clock(cutoff))
 
 
 def ratings_text_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, values with a non-letter and values with a letter per rating text column."""
     return profile.profile_text(ratings(spark, folder))
 
 
 def ratings_full_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, gaps, exact distinct count, numeric spread and text quality of every rating column."""
     return profile.profile_all_columns(ratings(spark, folder))
 
 
 def ratings_missing_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per rating column and calendar month of the event, to watch quality drift."""
     return profile.missing_profile_by_period(ratings(spark, folder), "rated_at", "month")
 
 
 def ratings_mode_fill_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The mode of each rating column with gaps, in the typed column matching it."""
     return impute.fill_values(ratings(spark, folder), "mode")
 
 
 def ratings_categorical_mode_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-numeric rating columns filled by their mode; numbers untouched."""
     return impute.impute(ratings(spark, folder), None, "mode", numeric=False)
 
 
 def ratings_numeric_max_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric rating columns filled by their maximum, outliers included."""
     return impute.impute(ratings(spark, folder), None, "max", categorical=False)
 
 
@@ -79,10 +93,12 @@ def ratings_fill_from_earlier_fit(spark: SparkSession, folder: str) -> DataFrame
 
 
 def ratings_standardised(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings standardised by mean and sample deviation, appended as ``normalized_rating``."""
     return scale.scale(ratings(spark, folder), ["rating"], "standard")
 
 
 def ratings_vector(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating wrapped in a one-element ML vector for model libraries."""
     return scale.feature_vector(ratings(spark, folder).select("rating_id", "rating"), "rating")
 
 
@@ -96,30 +112,37 @@ def ratings_minmax_from_earlier_fit(spark: SparkSession, folder: str) -> DataFra
 
 
 def ratings_watch_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The month of the watch date of each event."""
     return dates.extract(ratings(spark, folder), ["watched_on"], "month")
 
 
 def ratings_event_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The day of the month of each event."""
     return dates.extract(ratings(spark, folder), ["rated_at"], "day")
 
 
 def ratings_event_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The hour of each event."""
     return dates.extract(ratings(spark, folder), ["rated_at"], "hour")
 
 
 def ratings_arrival_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """The minute of each event's arrival."""
     return dates.extract(ratings(spark, folder), ["received_at"], "minute")
 
 
 def ratings_event_second(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole second of each event, fraction dropped."""
     return dates.extract(ratings(spark, folder), ["rated_at"], "second")
 
 
 def ratings_watch_to_rating_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar days from watching a film to rating it."""
     return dates.duration(ratings(spark, folder), "watched_on", "rated_at")
 
 
 def ratings_time_column_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The month of every rating time column, in one projection."""
     return dates.extract(ratings(spark, folder), ["rated_at", "received_at", "watched_on"], "month")
 
 
@@ -139,10 +162,12 @@ def ratings_calendar_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_reviewed_stripped(spark: SparkSession, folder: str) -> DataFrame:
+    """Events with a review, the review stripped to ASCII letters and spaces."""
     return text.drop_and_strip(ratings(spark, folder), "review_text")
 
 
 def ratings_reviews_any_script(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews stripped to letters of any script and spaces."""
     return text.strip_text(ratings(spark, folder), "review_text", unicode_letters=True)
 
 
@@ -157,10 +182,12 @@ def guided_imputation(spark: SparkSession, folder: str, threshold: float = 0.8,
 
 
 def ratings_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per rating event; repeated deliveries collapse."""
     return dedup.drop_repeated_events(ratings(spark, folder), "rating_id")
 
 
 def checked_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct events with the first failing check, NULL when every check passes."""
     events = dedup.drop_repeated_events(ratings(spark, folder), "rating_id")
     return validate.rating_checks(events, load(spark, folder, "movies"))
 
@@ -188,8 +215,10 @@ def clean_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_approx_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct values per rating column, exact for small counts."""
     return sketches.approx_distinct(ratings(spark, folder))
 
 
 def ratings_approx_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of the rating and helpful-vote columns."""
     return sketches.approx_quartiles(ratings(spark, folder), ["rating", "helpful_votes"])

@@ -27,18 +27,22 @@ def _running(spark: SparkSession, folder: str, kind: str, files_per_batch: int)
 
 
 def stream_missing_profile(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Running missing-value profile of the rating stream."""
     return _running(spark, folder, "missing", files_per_batch)
 
 
 def stream_numeric_profile(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Running numeric profile of the rating stream."""
     return _running(spark, folder, "numeric", files_per_batch)
 
 
 def stream_text_profile(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Running text-quality profile of the rating stream."""
     return _running(spark, folder, "text", files_per_batch)
 
 
 def stream_daily_profile(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Per event day: events, missing ratings and mean rating, updated as late events arrive."""
     run = RunFolder(spark, "stream_daily_profile")
     q = streams.start_daily_profile(
         _events(spark, folder, files_per_batch), "rated_at", "rating", run.path("daily"), run.path("checkpoint")
@@ -50,6 +54,7 @@ def stream_daily_profile(spark: SparkSession, folder: str, files_per_batch: int
 
 
 def stream_distinct_events(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """The rating stream with each event emitted once."""
     run = RunFolder(spark, "stream_distinct_events")
     q = streams.start_dedup(
         _events(spark, folder, files_per_batch), "rating_id", "received_at", run.path("events"), run.path("checkpoint")
