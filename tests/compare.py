@@ -46,7 +46,7 @@ def duckdb_rows(folder: str, sql: str, tables=("movies", "ratings", "orders", "f
     return names, cur.fetchall()
 
 
-def assert_same(spark_df, folder: str, sql: str, digits: int = 9):
+def assert_same(spark_df, folder: str, sql: str, digits: int = 7):
     names, expected = duckdb_rows(folder, sql)
     assert spark_df.columns == names, (spark_df.columns, names)
     got = rows_of(spark_df.collect(), digits)

@@ -119,3 +119,35 @@ def test_mode_matches_brute_force_and_keeps_rows(spark, values):
     counts = Counter(present)
     best = min(counts, key=lambda v: (-counts[v], v))
     assert out == [best if v is None else v for v in values]
+
+
+@pytest.mark.parametrize("tie_limit", [10_000, 1])
+def test_text_modes_by_fingerprint_break_ties_by_value(spark, monkeypatch, tie_limit):
+    from washbay.operators import values
+
+    monkeypatch.setattr(values, "TIE_LIMIT", tie_limit)
+    rows = [
+        # two values tied at count 2: the smaller one wins
+        ("pear", "u1", b"\x02", "solo"),
+        ("pear", "u2", b"\x02", None),
+        ("apple", "u3", b"\x01", None),
+        ("apple", "u4", b"\x01", None),
+        ("zebra", "u5", b"\xff", None),
+        (None, None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "fruit string, unique_text string, raw binary, single string")
+    fitted = {s.column_name: s for s in impute.fit_imputation(df, None, "mode").values}
+    assert fitted["fruit"].value_text == "apple" and fitted["fruit"].value_count == 2
+    assert fitted["unique_text"].value_text == "u1" and fitted["unique_text"].value_count == 1
+    assert fitted["raw"].value_text == "01" and fitted["raw"].value_count == 2
+    assert fitted["single"].value_text == "solo"
+    last = impute.impute(df, None, "mode").collect()[-1]
+    assert (last["fruit"], last["unique_text"], bytes(last["raw"]), last["single"]) == ("apple", "u1", b"\x01", "solo")
+
+
+def test_exact_distinct_counts_by_fingerprint(spark):
+    from washbay.operators.values import distinct_counts
+
+    df = spark.createDataFrame([("a", 1), ("b", 1), ("a", None), (None, 2)], "s string, n int")
+    got = {r["column_name"]: r["distinct_count"] for r in distinct_counts(df, ["s", "n"]).collect()}
+    assert got == {"s": 2, "n": 2}

@@ -9,6 +9,13 @@ winner the same way. One job serves every column.
 
 Values of different types travel in one struct with one field ("slot") per distinct
 source type, so ties compare as numbers, dates or bytes of their own type, never as text.
+
+Text and binary values can be long (reviews of tens of thousands of characters), so they
+are counted by a 128-bit fingerprint instead: the shuffle carries 16 bytes per distinct
+value whatever its length. Only the winning value is then read back, by a scan that
+keeps the rows whose fingerprint won and takes their minimum, with no shuffle at all.
+With 2^128 fingerprints, a collision among even 10^12 distinct values has a probability
+below 10^-14.
 """
 
 from __future__ import annotations
@@ -59,6 +66,22 @@ def from_text(text: str, dtype: T.DataType) -> Column:
     return F.lit(text).cast(dtype)
 
 
+TEXT_TYPES = (T.StringType, T.BinaryType)
+# Largest number of fingerprints tied for the highest count whose values are compared
+# through a broadcast; beyond it a column falls back to grouping by its values.
+TIE_LIMIT = 10_000
+FINGERPRINT = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
+
+
+def fingerprint(c: Column) -> Column:
+    """Two independent 64-bit hashes of a value; NULL for NULL."""
+    return F.when(c.isNotNull(), F.struct(F.xxhash64(c).alias("a"), F.xxhash64(c, F.lit("washbay")).alias("b")))
+
+
+def is_text(dtype: T.DataType) -> bool:
+    return isinstance(dtype, TEXT_TYPES)
+
+
 @dataclass(frozen=True)
 class ColumnStats:
     column_name: str
@@ -79,6 +102,18 @@ def fit_column_values(df: DataFrame, strategies: dict[str, str], nan_is_missing:
     if not strategies:
         return []
     fmap = field_map(df)
+    text = {n: s for n, s in strategies.items() if s == "mode" and is_text(fmap[n].dataType)}
+    others = {n: s for n, s in strategies.items() if n not in text}
+    found = {c.column_name: c for c in _fit_by_value(df, others, nan_is_missing)}
+    found.update({c.column_name: c for c in _text_modes(df, list(text))})
+    return [found[n] for n in strategies]
+
+
+def _fit_by_value(df: DataFrame, strategies: dict[str, str], nan_is_missing: bool = True) -> list[ColumnStats]:
+    """Mode, min or max of each column by grouping on the values themselves (one job)."""
+    if not strategies:
+        return []
+    fmap = field_map(df)
     fields = [fmap[n] for n in strategies]
     struct, slots = slot_layout(fields)
     elements = []
@@ -126,6 +161,93 @@ def fit_column_values(df: DataFrame, strategies: dict[str, str], nan_is_missing:
     return out
 
 
+def _text_modes(df: DataFrame, names: list[str]) -> list[ColumnStats]:
+    """Modes of text and binary columns, counted by fingerprint.
+
+    Job 1 counts each (column, fingerprint) pair and, per column, the highest count, how
+    many fingerprints share it, and the smallest such fingerprint. When the highest count
+    is 1 every present value ties, so the mode is simply the column's minimum. Otherwise
+    the tied fingerprints (one, usually) are broadcast and a last scan takes the smallest
+    value among the rows that carry them. A column with more ties than ``TIE_LIMIT`` is
+    grouped by value instead.
+    """
+    if not names:
+        return []
+    fmap = field_map(df)
+    elements = [
+        F.struct(F.lit(i).alias("ci"), fingerprint(col(n)).alias("fp")) for i, n in enumerate(names)
+    ]
+    counted = (
+        df.select(F.inline(F.array(*elements)))
+        .where(F.col("fp").isNotNull())
+        .groupBy("ci", "fp")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    top = counted.groupBy("ci").agg(F.max("n").alias("m"))
+    ties = (
+        counted.join(F.broadcast(top), "ci")
+        .where(F.col("n") == F.col("m"))
+        .groupBy("ci")
+        .agg(F.first("m").alias("m"), F.count(F.lit(1)).alias("ties"), F.min("fp").alias("fp"))
+    )
+    summary = {r["ci"]: r for r in ties.collect()}
+    out: dict[str, ColumnStats] = {}
+    need_min: list[int] = []
+    need_ties: list[int] = []
+    by_value: list[str] = []
+    for i, n in enumerate(names):
+        r = summary.get(i)
+        if r is None:
+            out[n] = ColumnStats(n, fmap[n].dataType, "mode", None, None)
+        elif r["m"] == 1 or r["ties"] == 1:
+            need_min.append(i)
+        elif r["ties"] <= TIE_LIMIT:
+            need_ties.append(i)
+        else:
+            by_value.append(n)
+    winners = []
+    for i in need_min:
+        r = summary[i]
+        if r["ties"] == 1 and r["m"] > 1:
+            winners.append((i, r["fp"]["a"], r["fp"]["b"]))
+    if need_ties:
+        tied = (
+            counted.join(F.broadcast(top), "ci")
+            .where((F.col("n") == F.col("m")) & F.col("ci").isin(need_ties))
+            .select("ci", F.col("fp.a").alias("a"), F.col("fp.b").alias("b"))
+            .collect()
+        )
+        winners += [(r["ci"], r["a"], r["b"]) for r in tied]
+    every = [i for i in need_min if summary[i]["m"] == 1]
+    if winners or every:
+        struct, slots = slot_layout([fmap[n] for n in names])
+        rows = [
+            F.struct(
+                F.lit(i).alias("ci"),
+                fingerprint(col(names[i])).alias("fp"),
+                slot_value(fmap[names[i]], struct, slots[names[i]]).alias("v"),
+            )
+            for i in sorted(set(every) | {w[0] for w in winners})
+        ]
+        values = df.select(F.inline(F.array(*rows))).where(F.col("v").isNotNull())
+        if winners:
+            chosen = df.sparkSession.createDataFrame(winners, "ci int, a bigint, b bigint").select(
+                "ci", F.struct("a", "b").alias("fp"), F.lit(True).alias("won")
+            )
+            values = values.join(F.broadcast(chosen), ["ci", "fp"], "left").where(
+                F.col("won") | F.col("ci").isin(every) if every else F.col("won")
+            )
+        else:
+            values = values.where(F.col("ci").isin(every))
+        smallest = values.groupBy("ci").agg(F.min("v").alias("v"))
+        for r in smallest.select("ci", slot_text(F.col("v"), struct).alias("t")).collect():
+            n = names[r["ci"]]
+            out[n] = ColumnStats(n, fmap[n].dataType, "mode", summary[r["ci"]]["m"], r["t"])
+    for c in _fit_by_value(df, {n: "mode" for n in by_value}):
+        out[c.column_name] = c
+    return [out[n] for n in names]
+
+
 def value_pairs(df: DataFrame, names: list[str], nan_is_missing: bool = True) -> DataFrame:
     """``(ci, v)`` rows: one per row and column whose value is present."""
     fmap = field_map(df)
@@ -143,11 +265,24 @@ def column_name_of(index: Column, names: list[str]) -> Column:
 
 
 def distinct_counts(df: DataFrame, names: list[str], nan_is_missing: bool = True) -> DataFrame:
-    """Exact number of distinct present values per column: ``column_name, distinct_count``."""
+    """Number of distinct present values per column: ``column_name, distinct_count``.
+
+    Text and binary columns are counted by fingerprint, the others by value.
+    """
     if not names:
         return df.sparkSession.createDataFrame([], "column_name string, distinct_count bigint")
-    pairs = value_pairs(df, names, nan_is_missing)
-    per_column = pairs.select("ci", "v").distinct().groupBy("ci").agg(F.count(F.lit(1)).alias("distinct_count"))
-    return per_column.select(
-        column_name_of(F.col("ci"), names).alias("column_name"), F.col("distinct_count").cast("bigint")
-    )
+    fmap = field_map(df)
+    text = [n for n in names if is_text(fmap[n].dataType)]
+    others = [n for n in names if n not in text]
+    parts = []
+    if others:
+        pairs = value_pairs(df, others, nan_is_missing)
+        counted = pairs.select("ci", "v").distinct().groupBy("ci").agg(F.count(F.lit(1)).alias("distinct_count"))
+        parts.append(counted.select(column_name_of(F.col("ci"), others).alias("column_name"), "distinct_count"))
+    if text:
+        elements = [F.struct(F.lit(i).alias("ci"), fingerprint(col(n)).alias("fp")) for i, n in enumerate(text)]
+        fps = df.select(F.inline(F.array(*elements))).where(F.col("fp").isNotNull())
+        counted = fps.distinct().groupBy("ci").agg(F.count(F.lit(1)).alias("distinct_count"))
+        parts.append(counted.select(column_name_of(F.col("ci"), text).alias("column_name"), "distinct_count"))
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return out.select("column_name", F.col("distinct_count").cast("bigint"))
