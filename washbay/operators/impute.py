@@ -21,7 +21,6 @@ from washbay.functions.columns import (
     col,
     field_map,
     is_categorical,
-    is_fillable,
     is_floating,
     is_missing,
     is_numeric,
@@ -241,5 +240,4 @@ __all__ = [
     "drop_sparse_columns",
     "fill_values",
     "fill_values_frame",
-    "is_fillable",
 ]

@@ -12,16 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from washbay.functions.columns import (
-    col,
-    empty_frame,
-    is_floating,
-    is_missing,
-    is_nested,
-    is_numeric,
-    present,
-    type_name,
-)
+from washbay.functions.columns import col, empty_frame, is_missing, is_numeric, present, type_name
 from washbay.functions.text import has_letter, has_non_letter
 
 MISSING_SCHEMA = "column_name string, row_count bigint, null_count bigint, null_ratio double, null_pct double"
@@ -312,6 +303,4 @@ __all__ = [
     "missing_profile_by_period",
     "profile_all_columns",
     "check_threshold",
-    "is_nested",
-    "is_floating",
 ]

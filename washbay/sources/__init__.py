@@ -1,0 +1 @@
+"""Reading CSV files and catalogue deliveries, one-shot or incrementally."""
