@@ -7,13 +7,13 @@ applied: a caller puts the chosen actions into a cleaning plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from washbay.functions.columns import col, empty_frame, is_nested
 from washbay.functions.dates import parse_datetime_text
-from washbay.operators.profile import profile_missing, profile_numeric, profile_text
+from washbay.operators.profile import missing_spec, profile_numeric, profile_text
 
 # Names of identifier-like columns, which are never worth scaling (ignoring case).
 ID_NAME_PATTERN = "(?i)(^id$|_id$|key$)"
@@ -46,50 +46,52 @@ def recommend_thresholds(df: DataFrame, default: float = 0.8) -> DataFrame:
 
     For a candidate t, ``n_dropped`` counts columns with a ratio strictly above t and
     ``cells_to_fill`` the missing cells left in kept columns that can be filled (arrays,
-    maps and structs excluded). Candidates and columns are ordered together by ratio,
-    candidates first among equals, so one running window gives every candidate's drops.
+    maps and structs excluded). Everything follows from the one-row missing-value
+    aggregate: its columns become an array, and array functions evaluate every candidate
+    against it, so no window, join or second pass is needed.
     """
-    nested = [f.name for f in df.schema.fields if is_nested(f.dataType)]
-    prof = profile_missing(df).where(F.col("null_ratio").isNotNull())
-    fillable = F.when(F.col("column_name").isin(nested), F.lit(0)).otherwise(F.col("null_count")) if nested else F.col(
-        "null_count"
+    fields = df.schema.fields
+    schema = "threshold double, n_dropped bigint, dropped_columns string, cells_to_fill bigint, explanation string"
+    if not fields:
+        return empty_frame(df.sparkSession, schema)
+    aggs, _ = missing_spec(df.schema)
+    stats = df.agg(*aggs)
+    rows = F.col("row_count").cast("double")
+    columns = F.array(
+        *[
+            F.struct(
+                F.lit(f.name).alias("name"),
+                F.try_divide(F.col(f"m{i}").cast("double"), rows).alias("ratio"),
+                (F.lit(0) if is_nested(f.dataType) else F.col(f"m{i}")).cast("bigint").alias("fillable"),
+            )
+            for i, f in enumerate(fields)
+        ]
     )
-    columns = prof.select(
-        F.col("null_ratio").alias("key"),
-        F.lit(1).alias("kind"),
-        "column_name",
-        fillable.cast("bigint").alias("fillable"),
+    with_columns = stats.select(F.filter(columns, lambda c: c["ratio"].isNotNull()).alias("cols"))
+    candidates = with_columns.select(
+        "cols",
+        F.explode(
+            F.array_distinct(F.concat(F.transform("cols", lambda c: c["ratio"]), F.array(F.lit(float(default)))))
+        ).alias("threshold"),
     )
-    candidates = (
-        prof.select(F.col("null_ratio").alias("key"))
-        .union(df.sparkSession.range(1).select(F.lit(float(default)).alias("key")))
-        .distinct()
-        .select(
-            "key", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("column_name"), F.lit(0).cast("bigint").alias("fillable")
-        )
+    t = F.col("threshold")
+    dropped = F.filter("cols", lambda c: c["ratio"] > t)
+    kept = F.filter("cols", lambda c: c["ratio"] <= t)
+    cells = F.aggregate(kept, F.lit(0).cast("bigint"), lambda acc, c: acc + c["fillable"])
+    out = candidates.select(
+        t.alias("threshold"),
+        F.size(dropped).cast("bigint").alias("n_dropped"),
+        F.array_join(F.array_sort(F.transform(dropped, lambda c: c["name"])), ",").alias("dropped_columns"),
+        cells.alias("cells_to_fill"),
     )
-    both = columns.unionByName(candidates)
-    running = Window.orderBy(F.col("key").desc(), F.col("kind")).rowsBetween(Window.unboundedPreceding, 0)
-    everything = Window.partitionBy(F.lit(1))
-    marked = both.select(
-        "key",
-        "kind",
-        F.sum("kind").over(running).alias("n_dropped"),
-        F.collect_list("column_name").over(running).alias("names"),
-        F.sum("fillable").over(running).alias("dropped_fill"),
-        F.sum("fillable").over(everything).alias("total_fill"),
-    ).where(F.col("kind") == 0)
-    return marked.select(
-        F.col("key").alias("threshold"),
-        F.col("n_dropped").cast("bigint").alias("n_dropped"),
-        F.array_join(F.array_sort(F.col("names")), ",").alias("dropped_columns"),
-        (F.col("total_fill") - F.col("dropped_fill")).cast("bigint").alias("cells_to_fill"),
+    return out.withColumn(
+        "explanation",
         F.format_string(
             "dropping columns over %s missing removes %d column(s) and leaves %d missing cell(s) to fill",
-            F.col("key").cast("string"),
-            F.col("n_dropped").cast("bigint"),
-            (F.col("total_fill") - F.col("dropped_fill")).cast("bigint"),
-        ).alias("explanation"),
+            F.col("threshold").cast("string"),
+            F.col("n_dropped"),
+            F.col("cells_to_fill"),
+        ),
     )
 
 
@@ -124,15 +126,16 @@ def recommend_date_columns(df: DataFrame, min_parsed_share: float = 0.9) -> Data
                 ).alias("explanation"),
             )
         )
-    order = F.create_map(*[x for i, n in enumerate(df.columns) for x in (F.lit(n), F.lit(i))])
-    found = df.agg(*aggs).select(F.inline(F.array(*rows))).where("qualifies")
+    # The qualifying count is read off the same single statistics row, before unpivoting.
+    candidates = F.array(*rows)
+    qualifying = F.size(F.filter(candidates, lambda c: c["qualifies"]))
+    found = df.agg(*aggs).select(qualifying.alias("n_qualifying"), F.inline(candidates)).where("qualifies")
     return found.select(
         "column_name",
         F.lit("year").alias("action"),
         "explanation",
-        (F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))) >= 2).alias("duration_possible"),
-        order[F.col("column_name")].alias("position"),
-    ).orderBy("position").drop("position")
+        (F.col("n_qualifying") >= 2).alias("duration_possible"),
+    )
 
 
 def recommend_text_cleaning(df: DataFrame, min_letter_share: float = 0.5, unicode_letters: bool = False) -> DataFrame:
