@@ -27,3 +27,16 @@ def test_quartile_ranks_are_within_one_percent(spark, sf001):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (c, key, v)
+
+
+def test_outlier_counts_are_exact_against_the_returned_fences(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/ratings.parquet")
+    got = {r["column_name"]: r for r in sketches.outlier_report(df, ["rating", "helpful_votes"]).collect()}
+    for c in ("rating", "helpful_votes"):
+        values = [r[0] for r in df.select(F.col(c).cast("double")).collect() if r[0] is not None and r[0] == r[0]]
+        g = got[c]
+        assert g["n"] == len(values)
+        assert g["low_fence"] == g["p25"] - 1.5 * (g["p75"] - g["p25"])
+        assert g["below"] == sum(v < g["low_fence"] for v in values)
+        assert g["above"] == sum(v > g["high_fence"] for v in values)
+    assert got["rating"]["above"] > 0  # the made-up feed carries ratings of 11, 99 and 1e9

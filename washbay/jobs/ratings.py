@@ -219,6 +219,12 @@ def ratings_approx_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct(ratings(spark, folder))
 
 
+def ratings_outlier_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per numeric rating column: quartiles, Tukey fences and counts of values beyond them,
+    which flags out-of-range ratings and implausible vote counts before any scaling."""
+    return sketches.outlier_report(ratings(spark, folder), ["rating", "helpful_votes"])
+
+
 def ratings_approx_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of the rating and helpful-vote columns."""
     return sketches.approx_quartiles(ratings(spark, folder), ["rating", "helpful_votes"])

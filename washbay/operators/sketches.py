@@ -62,3 +62,48 @@ def approx_quartiles(df: DataFrame, columns=None, accuracy: int = 10000) -> Data
         for i, n in enumerate(names)
     ]
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def outlier_report(df: DataFrame, columns=None, whisker: float = 1.5, accuracy: int = 10000) -> DataFrame:
+    """Per numeric column: quartiles, Tukey fences (``whisker`` interquartile ranges beyond
+    them) and how many present values fall below and above.
+
+    Two aggregations whatever the column count: approximate quartiles, then exact counts
+    against fences embedded as literals.
+    """
+    quartiles = {r["column_name"]: r for r in approx_quartiles(df, columns, accuracy).collect()}
+    fmap = field_map(df)
+    names = [n for n in quartiles if quartiles[n]["p25"] is not None]
+    schema = (
+        "column_name string, n bigint, p25 double, p75 double, low_fence double, high_fence double, "
+        "below bigint, above bigint"
+    )
+    if not names:
+        return df.sparkSession.createDataFrame([], schema)
+    fences = {}
+    for n in names:
+        q1, q3 = quartiles[n]["p25"], quartiles[n]["p75"]
+        fences[n] = (q1, q3, q1 - whisker * (q3 - q1), q3 + whisker * (q3 - q1))
+    aggs = []
+    for i, n in enumerate(names):
+        v = present(col(n), fmap[n].dataType).cast("double")
+        lo, hi = fences[n][2], fences[n][3]
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.count_if(v < F.lit(lo)).alias(f"b{i}"),
+            F.count_if(v > F.lit(hi)).alias(f"a{i}"),
+        ]
+    rows = [
+        F.struct(
+            F.lit(n).alias("column_name"),
+            F.col(f"n{i}").cast("bigint").alias("n"),
+            F.lit(fences[n][0]).alias("p25"),
+            F.lit(fences[n][1]).alias("p75"),
+            F.lit(fences[n][2]).alias("low_fence"),
+            F.lit(fences[n][3]).alias("high_fence"),
+            F.col(f"b{i}").cast("bigint").alias("below"),
+            F.col(f"a{i}").cast("bigint").alias("above"),
+        )
+        for i, n in enumerate(names)
+    ]
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
