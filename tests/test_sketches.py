@@ -39,4 +39,4 @@ def test_outlier_counts_are_exact_against_the_returned_fences(spark, sf001):
         assert g["low_fence"] == g["p25"] - 1.5 * (g["p75"] - g["p25"])
         assert g["below"] == sum(v < g["low_fence"] for v in values)
         assert g["above"] == sum(v > g["high_fence"] for v in values)
-    assert got["rating"]["above"] > 0  # the made-up feed carries ratings of 11, 99 and 1e9
+    assert got["rating"]["above"] > 0  # out-of-range ratings such as 99 or 1e9 lie beyond the upper fence
