@@ -20,6 +20,7 @@ below 10^-14.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -104,8 +105,11 @@ def fit_column_values(df: DataFrame, strategies: dict[str, str], nan_is_missing:
     fmap = field_map(df)
     text = {n: s for n, s in strategies.items() if s == "mode" and is_text(fmap[n].dataType)}
     others = {n: s for n, s in strategies.items() if n not in text}
-    found = {c.column_name: c for c in _fit_by_value(df, others, nan_is_missing)}
-    found.update({c.column_name: c for c in _text_modes(df, list(text))})
+    # The two fits read the same input independently, so their jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        by_value = pool.submit(_fit_by_value, df, others, nan_is_missing)
+        by_fingerprint = pool.submit(_text_modes, df, list(text))
+        found = {c.column_name: c for c in by_value.result() + by_fingerprint.result()}
     return [found[n] for n in strategies]
 
 
