@@ -52,7 +52,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"washbay {args.job}").getOrCreate()
     result = known[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -24,9 +24,9 @@ def bucket_of(key: Column, buckets: int) -> Column:
 
 
 def create_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write ``df`` as the target table, partitioned by the hash bucket of ``key``."""
+    """Write ``df`` as a new target table, partitioned by the hash bucket of ``key``."""
     keyed = df.withColumn(BUCKET, bucket_of(col(key), buckets))
-    keyed.repartition(col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    keyed.repartition(col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
@@ -46,6 +46,9 @@ def merge_newer(
 ) -> int:
     """Merge ``incoming`` (one row per key) into the target; return the number of changed keys.
 
+    This is an in-place update of the target: the files of the buckets holding changed keys
+    are replaced by their merged contents. Nothing else in the target is touched.
+
     A key present in both is updated only when ``incoming_version`` is strictly newer than
     the target's ``version``: the ``replaced`` columns take the incoming values (NULLs
     included) and ``version`` becomes the incoming version. A new key is inserted with the
@@ -78,7 +81,7 @@ def merge_newer(
         return F.when(is_new, F.lit(None).cast(schema[c])).otherwise(col(c)).alias(c)
 
     updates = changed.select(*[merged(c) for c in columns], probe[BUCKET].alias(BUCKET))
-    updates.write.mode("overwrite").parquet(staging + "/updates")
+    updates.write.mode("errorifexists").parquet(staging + "/updates")
     updates = spark.read.parquet(staging + "/updates")
     n_changed = updates.count()
     if n_changed == 0:
@@ -88,7 +91,7 @@ def merge_newer(
         updates.select(col(key)), key, "left_anti"
     )
     rewritten = kept.select(*[col(c) for c in columns], col(BUCKET)).unionByName(updates)
-    rewritten.repartition(col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging + "/buckets")
+    rewritten.repartition(col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging + "/buckets")
     (
         spark.read.parquet(staging + "/buckets")
         .write.mode("overwrite")

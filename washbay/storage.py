@@ -38,16 +38,19 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 class RunFolder:
     """Tables written by one run of a job, each in its own sub-folder."""
 
-    def __init__(self, spark: SparkSession, job: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
-        self.root = (root or new_run_folder(spark, job)).rstrip("/")
+        self.root = new_run_folder(spark, job).rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        """Write ``df`` as a parquet table and return it read back (lineage cut there)."""
-        writer = df.write.mode("overwrite")
+        """Write ``df`` as a new parquet table and return it read back (lineage cut there).
+
+        The run folder is new, so the table must not exist yet; nothing is ever replaced.
+        """
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -58,7 +61,7 @@ class RunFolder:
 
     def write_json(self, text: str, name: str) -> str:
         """Store a JSON document (a plan, a choice) as a one-line text table."""
-        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(self.path(name))
+        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(self.path(name))
         return self.path(name)
 
     def read_json(self, name: str) -> str:
