@@ -93,7 +93,10 @@ class ColumnStats:
 
 
 def fit_column_values(df: DataFrame, strategies: dict[str, str], nan_is_missing: bool = True) -> list[ColumnStats]:
-    """Fit a mode, min or max for each named column in a single job; O(columns) values return.
+    """Fit a mode, min or max for each named column; O(columns) values return.
+
+    The number of jobs is fixed, whatever the column count: one for values compared by
+    value, and two or three for text and binary modes counted by fingerprint.
 
     ``strategies`` maps a column name to ``mode``, ``min`` or ``max``. The mode is the most
     frequent present value, ties going to the smallest in the column's own type order;
@@ -192,7 +195,13 @@ def _text_modes(df: DataFrame, names: list[str]) -> list[ColumnStats]:
         counted.join(F.broadcast(top), "ci")
         .where(F.col("n") == F.col("m"))
         .groupBy("ci")
-        .agg(F.first("m").alias("m"), F.count(F.lit(1)).alias("ties"), F.min("fp").alias("fp"))
+        .agg(
+            F.first("m").alias("m"),
+            F.count(F.lit(1)).alias("ties"),
+            # Read only when a single fingerprint wins; scalar minimums keep the hash path.
+            F.min(F.col("fp.a")).alias("fa"),
+            F.min(F.col("fp.b")).alias("fb"),
+        )
     )
     summary = {r["ci"]: r for r in ties.collect()}
     out: dict[str, ColumnStats] = {}
@@ -213,7 +222,7 @@ def _text_modes(df: DataFrame, names: list[str]) -> list[ColumnStats]:
     for i in need_min:
         r = summary[i]
         if r["ties"] == 1 and r["m"] > 1:
-            winners.append((i, r["fp"]["a"], r["fp"]["b"]))
+            winners.append((i, r["fa"], r["fb"]))
     if need_ties:
         tied = (
             counted.join(F.broadcast(top), "ci")
