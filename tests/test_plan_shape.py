@@ -21,10 +21,28 @@ def jobs_run(spark, action):
     return len(sc.statusTracker().getJobIdsForGroup(group))
 
 
-def test_no_python_udf_in_the_plans(spark, sf001):
-    for job in (catalogue.catalogue_imputation, ratings.ratings_calendar_features, catalogue.catalogue_text_cleaning):
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+def test_no_python_udf_or_pairwise_join_in_the_plans(spark, sf001):
+    jobs = (
+        catalogue.catalogue_imputation,
+        catalogue.catalogue_current_records,
+        catalogue.catalogue_threshold_advice,
+        catalogue.catalogue_date_column_advice,
+        catalogue.guided_scaling,
+        ratings.ratings_calendar_features,
+        ratings.ratings_full_profile,
+        ratings.ratings_distinct_events,
+        ratings.checked_ratings,
+        ratings.ratings_mode_fill_values,
+        ratings.ratings_approx_distinct,
+        catalogue.catalogue_text_cleaning,
+    )
+    for job in jobs:
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        found = [node for node in FORBIDDEN if node in plan]
+        assert not found, (job.__name__, found)
 
 
 def test_imputation_jobs_do_not_grow_with_columns(spark):
