@@ -63,7 +63,7 @@ def test_strict_parsing_of_date_text(spark):
         "2001-07-27T20:01:05": dt.datetime(2001, 7, 27, 20, 1, 5),
     }
     bad = ["2013-02-30", " 2013-02-28", "2013-02-28 ", "1950-12-06T18:00:00Z", "31/12/2001", "1976", "12:30", "", "TBA",
-           "2013-02-28 24:00", "2013-2-3"]
+           "2013-02-28 24:00", "2013-2-3", "2013-02-28 10:00:60", "2013-02-28 10:60"]
     df = spark.createDataFrame([(s,) for s in list(good) + bad] + [(None,)], "s string")
     out = {r["s"]: r["s_parsed"] for r in dates.parse_dates(df, "s").collect()}
     for s, want in good.items():

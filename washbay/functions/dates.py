@@ -24,7 +24,8 @@ def parse_datetime_text(c: Column) -> Column:
         g = group(i)
         return F.when(g != "", g.cast("int")).otherwise(F.lit(0))
 
-    ok = c.rlike(DATETIME_TEXT)
+    # make_timestamp turns second 60 into the next minute; valid text stops at 59.
+    ok = c.rlike(DATETIME_TEXT) & (part(6) < 60)
     return F.when(
         ok,
         F.try_make_timestamp_ntz(
