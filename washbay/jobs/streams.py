@@ -9,7 +9,7 @@ from washbay.jobs.tables import table_path
 from washbay.operators import impute
 from washbay.operators.impute import load_imputation
 from washbay.storage import RunFolder
-from washbay.streaming import ratings as streams
+from washbay.streaming import running as streams
 
 
 def _events(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
