@@ -40,3 +40,19 @@ def test_outlier_counts_are_exact_against_the_returned_fences(spark, sf001):
         assert g["below"] == sum(v < g["low_fence"] for v in values)
         assert g["above"] == sum(v > g["high_fence"] for v in values)
     assert got["rating"]["above"] > 0  # out-of-range ratings such as 99 or 1e9 lie beyond the upper fence
+
+
+def test_outliers_by_month_count_exactly_against_their_fences(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/ratings.parquet")
+    got = {(str(r["period_start"]), r["column_name"]): r for r in sketches.outlier_report_by_period(df, "rated_at", ["rating"]).collect()}
+    rows = df.select(F.trunc("rated_at", "month").alias("m"), "rating").collect()
+    by_month = {}
+    for r in rows:
+        if r["rating"] is not None and r["rating"] == r["rating"]:
+            by_month.setdefault(str(r["m"]), []).append(r["rating"])
+    assert {k[0] for k in got} == set(by_month)
+    for m, values in by_month.items():
+        g = got[(m, "rating")]
+        assert g["n"] == len(values)
+        assert g["below"] == sum(v < g["low_fence"] for v in values)
+        assert g["above"] == sum(v > g["high_fence"] for v in values)

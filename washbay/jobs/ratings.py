@@ -225,6 +225,12 @@ def ratings_outlier_report(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.outlier_report(ratings(spark, folder), ["rating", "helpful_votes"])
 
 
+def ratings_outliers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating outlier report per calendar month of the event time, to watch drift in
+    out-of-range ratings and vote counts."""
+    return sketches.outlier_report_by_period(ratings(spark, folder), "rated_at", ["rating", "helpful_votes"])
+
+
 def ratings_approx_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of the rating and helpful-vote columns."""
     return sketches.approx_quartiles(ratings(spark, folder), ["rating", "helpful_votes"])

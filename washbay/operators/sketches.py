@@ -107,3 +107,74 @@ def outlier_report(df: DataFrame, columns=None, whisker: float = 1.5, accuracy:
         for i, n in enumerate(names)
     ]
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def outlier_report_by_period(
+    df: DataFrame, time_column: str, columns, unit: str = "month", whisker: float = 1.5, accuracy: int = 1000
+) -> DataFrame:
+    """The outlier report per calendar period of a time column, to watch drift.
+
+    Pass 1 groups by period for approximate quartiles of every column (rank error about
+    1/accuracy of each period's count; every period keeps its own sketch, so the default
+    is coarser than for a whole table); the fences (one
+    row per period and column, bounded by the calendar span) are broadcast to pass 2,
+    which counts the values beyond them exactly. Both passes aggregate partially before
+    their shuffle, so a busy period costs no more than a quiet one.
+    """
+    if unit not in ("month", "quarter", "year", "week"):
+        raise ValueError(f"unit must be month, quarter, year or week, not {unit!r}")
+    names = require_columns(df, columns)
+    fmap = field_map(df)
+    bad = [n for n in names if not is_numeric(fmap[n].dataType)]
+    if bad:
+        raise ValueError(f"outlier reports need numeric columns; {bad} are not")
+    period = F.trunc(col(time_column), unit).alias("period_start")
+    values = {n: present(col(n), fmap[n].dataType).cast("double") for n in names}
+    quartiles = df.groupBy(period).agg(
+        *[F.percentile_approx(values[n], [0.25, 0.75], accuracy).alias(f"q{i}") for i, n in enumerate(names)]
+    )
+    fences = quartiles.select(
+        "period_start",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(n).alias("column_name"),
+                        F.col(f"q{i}")[0].alias("p25"),
+                        F.col(f"q{i}")[1].alias("p75"),
+                    )
+                    for i, n in enumerate(names)
+                ]
+            )
+        ),
+    ).where(F.col("p25").isNotNull())
+    iqr = F.col("p75") - F.col("p25")
+    fences = fences.select(
+        "period_start",
+        "column_name",
+        "p25",
+        "p75",
+        (F.col("p25") - F.lit(whisker) * iqr).alias("low_fence"),
+        (F.col("p75") + F.lit(whisker) * iqr).alias("high_fence"),
+    )
+    pairs = df.select(
+        F.trunc(col(time_column), unit).alias("period_start"),
+        F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), values[n].alias("v")) for n in names])),
+    ).where(F.col("v").isNotNull())
+    joined = pairs.join(F.broadcast(fences), ["period_start", "column_name"])
+    counts = joined.groupBy("period_start", "column_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("v") < F.col("low_fence")).alias("below"),
+        F.count_if(F.col("v") > F.col("high_fence")).alias("above"),
+    )
+    return counts.join(fences, ["period_start", "column_name"]).select(
+        "period_start",
+        "column_name",
+        F.col("n").cast("bigint"),
+        "p25",
+        "p75",
+        "low_fence",
+        "high_fence",
+        F.col("below").cast("bigint"),
+        F.col("above").cast("bigint"),
+    )
