@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washbay.jobs.tables import load
-from washbay.llm import chat, chunks, search, simhash
+from washbay.llm import chat, chunks, html, language, mixing, search, simhash
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -52,3 +52,43 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     found = simhash.near_duplicates(load(spark, folder, "documents"), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_targets(docs: DataFrame) -> dict[str | None, float]:
+    """Words to take from each source: weights 5, 2, 1 in turn share one and a half times all words.
+
+    Sources count by name, NULL last. None gives more than twice its words.
+    """
+    found = sorted(mixing.source_sizes(docs).collect(), key=lambda r: (r.source is None, r.source or ""))
+    sizes, weights = [r["size"] for r in found], [(5, 2, 1)[i % 3] for i in range(len(found))]
+    return dict(zip([r.source for r in found], mixing.share_targets(sizes, weights, 1.5 * sum(sizes), 2.0)))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all documents takes from each, repeats counted."""
+    docs = load(spark, folder, "documents")
+    mixed = mixing.mix(docs, source_targets(docs))
+    rows = mixed.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("n_rows"))))
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html.extract(load(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document belongs to the fifth that no classifier learns from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def learnable(docs: DataFrame) -> DataFrame:
+    """Documents that classifiers may learn from; those without an id can't be told apart and are left out."""
+    return docs.where(~held_out())
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the documents that aren't held out."""
+    docs = load(spark, folder, "documents")
+    found = language.identify(docs, language.learn(learnable(docs)))
+    return found.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
