@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washbay.jobs.tables import load
-from washbay.llm import chat, chunks, html, language, mixing, search, simhash
+from washbay.llm import chat, chunks, html, language, mixing, packing, search, simhash
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -92,3 +94,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = load(spark, folder, "documents")
     found = language.identify(docs, language.learn(learnable(docs)))
     return found.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into windows of 4096 tokens.
+
+    ``tokenizers`` is the folder of tokenizer files; by default the one that TOKENIZER_DIR names.
+    """
+    return pack_documents(load(spark, folder, "documents"), tokenizers)
+
+
+def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(docs, path, end_id=2, window=4096)
