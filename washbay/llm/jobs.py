@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washbay.jobs.tables import load
-from washbay.llm import chat, chunks, html, language, mixing, packing, search, simhash
+from washbay.llm import chat, chunks, html, language, mixing, packing, search, simhash, toxicity
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -107,3 +107,13 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
 def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(docs, path, end_id=2, window=4096)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from labelled documents that aren't held out."""
+    docs = load(spark, folder, "documents")
+    model = toxicity.learn(docs, learnable(load(spark, folder, "labels")))
+    scored = toxicity.score(docs, model)
+    return scored.select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )
