@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washbay.jobs.tables import load
-from washbay.llm import chat, chunks, html, language, mixing, packing, search, simhash, toxicity
+from washbay.llm import chat, chunks, html, language, lines, mixing, packing, search, simhash, toxicity
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -117,3 +117,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without lines that repeat an earlier line or are one word away from it."""
+    return lines.drop_repeated_lines(load(spark, folder, "documents"))

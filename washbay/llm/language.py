@@ -9,7 +9,7 @@ language is the one that labels most letters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from washbay.llm.common import plain_columns, split_words, text_slices
 
@@ -152,8 +153,8 @@ def viterbi(scores: np.ndarray, n_words: np.ndarray, penalty: float) -> np.ndarr
     return labels
 
 
-def identify(docs: DataFrame, model: Model, penalty: float = 12.0, cap: float = 6.0) -> DataFrame:
-    """Language of every text of ``docs`` (doc_id, text; other columns are ignored).
+def identify(docs: DataFrame, model: Model, penalty: float = 12.0, cap: float = 6.0, carry: Sequence[str] = ()) -> DataFrame:
+    """Language of every text of ``docs`` (doc_id, text; of the other columns, those in ``carry`` are returned too).
 
     Returns doc_id, lang_pred, score (share of the letters that language labels, 0 to 1) and
     spans, an array of (first_word, n_words, lang) over the runs of letters, split by white space. Texts that are NULL or
@@ -193,10 +194,13 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0, cap: float =
                 ],
                 names=["first_word", "n_words", "lang"],
             )
-            yield pa.record_batch(
-                [rows.column("doc_id"), pa.array(names[found], pa.string()), pa.array(score), pa.ListArray.from_arrays(offsets, span)],
-                names=["doc_id", "lang_pred", "score", "spans"],
-            )
-
-    shape = "doc_id long, lang_pred string, score double, spans array<struct<first_word: int, n_words: int, lang: string>>"
-    return plain_columns(docs, doc_id="doc_id", text="text").mapInArrow(run, shape)
+            result = [pa.array(names[found], pa.string()), pa.array(score), pa.ListArray.from_arrays(offsets, span)]
+            kept = [rows.column(c) for c in ("doc_id", *carry)]
+            yield pa.record_batch(kept + result, names=["doc_id", *carry, "lang_pred", "score", "spans"])
+
+    result = "lang_pred string, score double, spans array<struct<first_word: int, n_words: int, lang: string>>"
+    source = plain_columns(docs, **{c: c for c in ("doc_id", "text", *carry)})
+    shape = source.select("doc_id", *carry).limit(0).schema
+    for field in StructType.fromDDL(result):
+        shape = shape.add(field)
+    return source.mapInArrow(run, shape)
