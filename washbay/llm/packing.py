@@ -13,6 +13,8 @@ import os
 from collections.abc import Iterator
 from functools import cache
 from math import ceil
+from string import punctuation
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -21,12 +23,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from washbay.llm.common import plain_columns, split_words, text_slices
 from washbay.storage import RunFolder
 
 #: Documents in a shard, words that a worker remembers, and the gap that goes to the longest fit.
 SHARD, REMEMBERED, LAST_GAP = 2048, 1_000_000, 1024
+#: Bytes of text tokenized at a time: the more, the more often a word repeats.
+TEXT_BYTES = 16_000_000
 #: BM25's usual constants for term saturation and document length.
 K1, B = 1.2, 0.75
 
@@ -34,35 +39,36 @@ K1, B = 1.2, 0.75
 class WordTokens:
     """Token ids of texts by way of their distinct words, which are far fewer.
 
-    Exact for tokenizers that drop white space and never merge across it. Pieces of plain ASCII
-    letters skip the tokenizer's normalization, which wouldn't change them.
+    Exact for tokenizers that ignore case, drop white space, and never merge letters with punctuation or
+    across white space. Words of letters alone skip the normalization once they are in lower case.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.full = Tokenizer.from_file(path)
         self.bare = Tokenizer(self.full.model)
+        self.bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
-        plain, ends, other = {}, [], []
+        parts, new = [], {}
         for word in words:
-            core = word.lower() if word.isascii() else ""
-            tail = core[-1:] if core[-1:] in (".", ",") else ""
-            core = core.removesuffix(tail) if tail else core
-            if core.isalpha():
-                plain[core] = b""
-                ends.append((word, core, tail))
+            stem = word.rstrip(punctuation)
+            core = stem.lower()
+            if core.isalpha() and (stem.isascii() or is_normalized("NFC", stem) and "\u03a3" not in stem):
+                pair = core, word[len(stem) :]  # letters, then punctuation: tokenized apart anyway
             else:
-                other.append(word)
-        other += [".", ","]
-        for tokenizer, some, held in ((self.bare, list(plain), plain), (self.full, other, self.known)):
-            for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                held[word] = np.array(found.ids, np.uint32).tobytes()
-        for word, core, tail in ends:
-            self.known[word] = plain[core] + (self.known[tail] if tail else b"")
+                pair = "", word
+            parts.append((word, *pair))
+            new |= {part: part is core for part in pair if part and part not in self.known}
+        plain, other = [p for p, is_core in new.items() if is_core], [p for p, is_core in new.items() if not is_core]
+        for tokenizer, some in ((self.bare, plain), (self.full, other)):
+            for part, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = np.array(found.ids, np.uint32).tobytes()
+        for word, core, rest in parts:
+            self.known[word] = (self.known[core] if core else b"") + (self.known[rest] if rest else b"")
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of ``texts`` in a row, and how many each text has."""
@@ -70,13 +76,14 @@ class WordTokens:
         words = distinct.to_pylist()
         if new := [w for w in words if w not in self.known]:
             self._learn(new)
-            if len(self.known) < len(words) or any(w not in self.known for w in words):
+            if any(w not in self.known for w in words):
                 self._learn(words)  # the memory was cleared on the way
         found = [self.known[w] for w in words]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         flat, starts, counts = np.frombuffer(b"".join(found), np.uint32), np.cumsum(sizes) - sizes, sizes[index]
         ends = np.cumsum(counts)
-        ids = flat[np.repeat(starts[index] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
+        at = np.repeat((starts[index] - ends + counts).astype(np.int32), counts)
+        ids = flat[at + np.arange(len(at), dtype=np.int32)]
         bounds = np.append(0, ends)[np.append(0, np.cumsum(n_words))]
         return ids, np.diff(bounds)
 
@@ -96,7 +103,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokens(tokenizer)
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, limit=TEXT_BYTES):
             ids, sizes = encode(rows.column("text"))
             crcs, terms, counts, near = [], [], [], []
             for part in np.split(ids, np.cumsum(sizes)[:-1]):
