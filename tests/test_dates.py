@@ -6,31 +6,38 @@ from washbay.operators import dates
 
 
 @pytest.fixture
-def calendar_rows(spark):
+def screenings(spark):
     rows = [
-        (dt.date(2000, 1, 1), dt.datetime(2000, 1, 1, 12, 0), dt.date(2001, 1, 1)),
-        (dt.date(2000, 2, 1), dt.datetime(2000, 2, 1, 12, 0), dt.date(2002, 1, 1)),
-        (dt.date(2000, 3, 1), dt.datetime(2000, 3, 1, 12, 0), dt.date(2003, 1, 1)),
+        (dt.date(2023, 12, 30), dt.datetime(2023, 12, 30, 21, 45), dt.date(2024, 1, 2)),
+        (dt.date(2024, 2, 28), dt.datetime(2024, 2, 28, 9, 5), dt.date(2024, 3, 1)),
+        (dt.date(2024, 7, 15), dt.datetime(2024, 7, 15, 0, 30), dt.date(2024, 7, 5)),
     ]
-    return spark.createDataFrame(rows, "date date, datetime timestamp_ntz, date2 date")
+    return spark.createDataFrame(rows, "watched_on date, rated_at timestamp_ntz, returned_on date")
 
 
 def col(df, name):
     return [r[name] for r in df.collect()]
 
 
-def test_parts_durations_and_day_types(calendar_rows):
-    assert col(dates.extract(calendar_rows, ["date"], "year"), "date_year_extracted") == [2000] * 3
-    assert col(dates.extract(calendar_rows, ["datetime"], "hour"), "datetime_hour_extracted") == [12] * 3
-    assert col(dates.duration(calendar_rows, "date", "date2"), "date_date2_duration") == [366, 700, 1036]
-    # 2000-01-01 was a Saturday, 2000-02-01 a Tuesday and 2000-03-01 a Wednesday.
-    assert col(dates.extract(calendar_rows, ["date"], "weekday"), "date_weekday_extracted") == [
+def test_parts_durations_and_day_types(screenings):
+    assert col(dates.extract(screenings, ["watched_on"], "year"), "watched_on_year_extracted") == [2023, 2024, 2024]
+    assert col(dates.extract(screenings, ["rated_at"], "hour"), "rated_at_hour_extracted") == [21, 9, 0]
+    # Over New Year, over a leap day, and backwards.
+    duration = dates.duration(screenings, "watched_on", "returned_on")
+    assert col(duration, "watched_on_returned_on_duration") == [3, 2, -10]
+    # A Saturday, a Wednesday and a Monday.
+    assert col(dates.extract(screenings, ["watched_on"], "weekday"), "watched_on_weekday_extracted") == [
         "weekend",
         "weekday",
         "weekday",
     ]
 
 
+def test_date_text_with_a_line_break_is_no_date(spark):
+    df = spark.createDataFrame([("2013-02-28\n",), ("2013-02-28",)], "d string")
+    assert col(dates.extract(df, "d", "day"), "d_day_extracted") == [None, 28]
+
+
 def test_weekend_days_friday_to_monday_and_null(spark):
     days = [dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3), dt.date(2024, 3, 4), None]
     df = spark.createDataFrame([(d,) for d in days], "d date")
@@ -78,11 +85,11 @@ def test_text_columns_are_parsed_before_extraction(spark):
     assert col(dates.extract(df, "s", "minute"), "s_minute_extracted") == [8, None]
 
 
-def test_unknown_parts_and_columns_fail(spark, calendar_rows):
+def test_unknown_parts_and_columns_fail(spark, screenings):
     with pytest.raises(ValueError):
-        dates.extract(calendar_rows, ["date"], "fortnight")
+        dates.extract(screenings, ["watched_on"], "fortnight")
     with pytest.raises(ValueError):
-        dates.extract(calendar_rows, ["nope"], "year")
+        dates.extract(screenings, ["nope"], "year")
     df = spark.createDataFrame([(2000,)], "y int")
     with pytest.raises(ValueError):
         dates.extract(df, "y", "year")

@@ -8,18 +8,16 @@ from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from washbay.operators import impute
-from tests.test_profile import IMPUTE_ROWS
+from tests.test_profile import GAPPY_FILMS
 
 
-def test_imputation_at_half_with_min(spark):
-    df = spark.createDataFrame(IMPUTE_ROWS, "State string, Zipcode string, value double")
+def test_minimum_fills_gaps_and_sparse_columns_go(spark):
+    df = spark.createDataFrame(GAPPY_FILMS, "country string, color string, duration double")
     out = impute.impute(df, 0.5, "min")
-    assert out.columns == ["Zipcode", "value"]
+    assert out.columns == ["color", "duration"]
     rows = out.collect()
-    assert len(rows) == 6
-    assert Counter(r["Zipcode"] for r in rows)["99504"] == 4
-    assert Counter(r["value"] for r in rows)[2.516] == 4
-    assert all(r["Zipcode"] is not None and r["value"] is not None for r in rows)
+    assert Counter(r["color"] for r in rows) == {"Color": 6, "Black and White": 2}  # text takes its most frequent value
+    assert sorted(r["duration"] for r in rows) == [88.5, 88.5, 88.5, 88.5, 88.5, 97.0, 104.0, 131.0]
 
 
 def test_mode_ties_go_to_the_smallest_value_compared_by_type(spark):
@@ -121,11 +119,7 @@ def test_mode_matches_brute_force_and_keeps_rows(spark, values):
     assert out == [best if v is None else v for v in values]
 
 
-@pytest.mark.parametrize("tie_limit", [10_000, 1])
-def test_text_modes_by_fingerprint_break_ties_by_value(spark, monkeypatch, tie_limit):
-    from washbay.operators import values
-
-    monkeypatch.setattr(values, "TIE_LIMIT", tie_limit)
+def test_text_modes_by_fingerprint_break_ties_by_value(spark):
     rows = [
         # two values tied at count 2: the smaller one wins
         ("pear", "u1", b"\x02", "solo"),

@@ -63,3 +63,15 @@ def test_stored_plans(spark, sf001):
     assert out[6]["output_rows"] is None and out[7]["output_columns"] is None
     movies = spark.read.parquet(f"{sf001}/movies.parquet")
     assert out[1]["output_rows"] == movies.count() and out[1]["output_columns"] == len(movies.columns) + 2
+
+
+def test_a_plan_that_loses_a_column_it_needs_leaves_the_others_alone(spark, tmp_path):
+    spark.createDataFrame([(1, None, 2.0), (2, None, 4.0)], "id int, gap int, score double").write.parquet(f"{tmp_path}/films.parquet")
+    rows = [
+        (1, 1, "impute", "films", '{"threshold": 0.5, "strategy": "max"}'),
+        (1, 2, "scale", "films", '{"columns": ["gap"], "method": "minmax"}'),
+        (2, 1, "scale", "films", '{"columns": ["score"], "method": "minmax"}'),
+    ]
+    spark.createDataFrame(rows, "plan_id int, step_no int, step string, table_name string, params string").write.parquet(f"{tmp_path}/plans.parquet")
+    out = {r["plan_id"]: tuple(r)[1:] for r in stored.run_stored_plans(spark, str(tmp_path)).collect()}
+    assert out == {1: (False, None, None), 2: (True, 2, 4)}

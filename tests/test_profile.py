@@ -6,13 +6,16 @@ from pyspark.sql import types as T
 from washbay.functions.columns import select_by_type
 from washbay.operators import profile
 
-IMPUTE_ROWS = [
-    (None, "99504", 2.516),
-    ("AK", None, None),
-    (None, "99504", 7.1),
-    ("AL", "35004", None),
-    (None, "99504", 2.516),
-    (None, "35004", 3.0),
+# Films with gaps: country in 2 of 8 rows, colour in 7, running time in 5.
+GAPPY_FILMS = [
+    ("France", "Color", 104.0),
+    (None, "Color", None),
+    (None, "Black and White", 88.5),
+    (None, "Color", 131.0),
+    ("Japan", None, None),
+    (None, "Color", 88.5),
+    (None, "Black and White", None),
+    (None, "Color", 97.0),
 ]
 
 
@@ -20,15 +23,11 @@ def by_name(df):
     return {r["column_name"]: r for r in df.collect()}
 
 
-def test_missing_profile_of_the_imputation_rows(spark):
-    rows = [r + ("x",) for r in IMPUTE_ROWS]
-    df = spark.createDataFrame(rows, "State string, Zipcode string, value double, tmp string")
+def test_missing_profile_of_gappy_films(spark):
+    df = spark.createDataFrame(GAPPY_FILMS, "country string, color string, duration double").selectExpr("*", "7 AS votes")
     p = by_name(profile.profile_missing(df))
-    assert p["State"]["null_pct"] == 66.67
-    assert p["Zipcode"]["null_pct"] == 16.67
-    assert p["value"]["null_pct"] == 33.33
-    assert p["tmp"]["null_pct"] == 0.0
-    assert p["State"]["row_count"] == 6 and p["State"]["null_count"] == 4
+    assert {c: r["null_pct"] for c, r in p.items()} == {"country": 75.0, "color": 12.5, "duration": 37.5, "votes": 0.0}
+    assert p["country"]["row_count"] == 8 and p["country"]["null_count"] == 6
 
 
 def test_nan_is_missing_and_empty_string_is_not(spark):
@@ -58,14 +57,13 @@ def test_ratio_equal_to_threshold_is_not_a_drop_candidate(spark):
     assert profile.drop_candidates(df, 0.49).count() == 2
 
 
-def test_numeric_profile_of_ages_and_incomes(spark):
-    rows = [(25, 50000, "a"), (30, 60000, "b"), (35, 70000, "c"), (40, 80000, "d"), (45, 90000, "e")]
-    df = spark.createDataFrame(rows, "Age int, Income int, City string")
+def test_numeric_profile_of_durations_and_votes(spark):
+    # Deviations from the means 100 and 6: squares add up to 200 and 32, over n - 1 = 2.
+    df = spark.createDataFrame([(90, 2, "ios"), (100, 6, "web"), (110, 10, "tv")], "duration int, votes int, device string")
     p = by_name(profile.profile_numeric(df))
-    assert set(p) == {"Age", "Income"}
-    assert p["Age"]["mean"] == 35 and p["Income"]["mean"] == 70000
-    assert math.isclose(p["Age"]["stddev"], 7.9057, rel_tol=1e-4)
-    assert math.isclose(p["Income"]["stddev"], 15811.39, rel_tol=1e-6)
+    assert set(p) == {"duration", "votes"}
+    assert (p["duration"]["mean"], p["duration"]["stddev"]) == (100, 10)
+    assert p["votes"]["mean"] == 6 and math.isclose(p["votes"]["stddev"], 4)
 
 
 def test_numeric_profile_covers_every_numeric_type_and_skips_nan(spark):

@@ -12,13 +12,14 @@ def values(df, name):
 
 
 @pytest.fixture
-def ten_twenty_thirty(spark):
-    return spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "id bigint, value bigint")
+def votes(spark):
+    # Mean 5 and deviation 4: squares 16, 0 and 16 over n - 1 = 2.
+    return spark.createDataFrame([(1, 1), (2, 5), (3, 9)], "id bigint, votes bigint")
 
 
-def test_minmax_and_standard_of_ten_twenty_thirty(ten_twenty_thirty):
-    assert values(scale.scale(ten_twenty_thirty, ["value"], "minmax"), "normalized_value") == [0.0, 0.5, 1.0]
-    assert values(scale.scale(ten_twenty_thirty, ["value"], "standard"), "normalized_value") == [-1.0, 0.0, 1.0]
+def test_minmax_and_standard_of_votes(votes):
+    assert values(scale.scale(votes, ["votes"], "minmax"), "normalized_votes") == [0.0, 0.5, 1.0]
+    assert values(scale.scale(votes, ["votes"], "standard"), "normalized_votes") == [-1.0, 0.0, 1.0]
 
 
 def test_range_and_constant_and_single_values(spark):
@@ -31,13 +32,13 @@ def test_range_and_constant_and_single_values(spark):
     assert values(std, "normalized_one") == [0.0, None, None]
 
 
-def test_invalid_options_fail_before_any_job(ten_twenty_thirty):
+def test_invalid_options_fail_before_any_job(votes):
     with pytest.raises(ValueError):
-        scale.scale(ten_twenty_thirty, ["value"], "minmax", (1, 1))
+        scale.scale(votes, ["votes"], "minmax", (1, 1))
     with pytest.raises(ValueError):
-        scale.scale(ten_twenty_thirty, ["value"], "zscore")
+        scale.scale(votes, ["votes"], "zscore")
     with pytest.raises(ValueError):
-        scale.scale(ten_twenty_thirty, ["nope"], "minmax")
+        scale.scale(votes, ["nope"], "minmax")
 
 
 def test_agrees_with_mllib_scalers(spark):

@@ -11,7 +11,7 @@ PARTS = ("year", "month", "day", "hour", "minute", "second", "weekday")
 SATURDAY_SUNDAY = (6, 7)
 
 # yyyy-MM-dd, optionally followed by one space or a T and HH:mm or HH:mm:ss; digits only.
-DATETIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)?$"
+DATETIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)?\z"
 
 
 def parse_datetime_text(c: Column) -> Column:

@@ -46,7 +46,11 @@ def run_stored_plans(spark: SparkSession, folder: str, parallel_plans: int = 4)
         table, steps, error = checked[plan_id]
         if error is not None:
             return (plan_id, False, None, None, error)
-        result = run.write(run_plan(load(spark, folder, table), steps), f"plan_{plan_id}/table")
+        try:
+            planned = run_plan(load(spark, folder, table), steps)
+        except PlanError as e:  # such as a step on a column that an earlier one found too sparse to keep
+            return (plan_id, False, None, None, str(e))
+        result = run.write(planned, f"plan_{plan_id}/table")
         run.write_json(plan_to_json(steps), f"plan_{plan_id}/plan")
         return (plan_id, True, result.count(), len(result.columns), None)
 

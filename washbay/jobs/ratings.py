@@ -19,13 +19,6 @@ from pyspark.sql import types as T
 
 # Events rated before this instant fit the statistics that later events are cleaned with.
 FIT_CUTOFF = datetime(2023, 1, 1)
-# Columns the rating feed guarantees are never NULL: they never need a fill value, and
-# fitting the mode of a key-like column would shuffle every one of its distinct values.
-NEVER_NULL = ("rating_id", "user_id", "rated_at", "received_at")
-
-
-def fillable_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in NEVER_NULL]
 
 
 def ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +74,7 @@ def ratings_numeric_max_fill(spark: SparkSession, folder: str) -> DataFrame:
 def fit_earlier_fill_values(spark: SparkSession, folder: str, run: RunFolder) -> DataFrame:
     """Fit every column's mode on earlier events and store it as a reusable table."""
     df = ratings(spark, folder)
-    fitted = impute.fit_imputation(fit_rows(df), None, "mode", columns=fillable_columns(df), only_missing=False)
+    fitted = impute.fit_imputation(fit_rows(df), None, "mode", only_missing=False)
     return run.write(fitted.to_frame(spark), "fill_values")
 
 

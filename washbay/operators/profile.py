@@ -284,7 +284,8 @@ def profile_all_columns(df: DataFrame, unicode_letters: bool = False) -> DataFra
         F.col("row_count").cast("bigint"),
         "null_count",
         ratio(F.col("null_count"), F.col("row_count")).alias("null_ratio"),
-        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
+        # Maps can't be compared, so their distinct values are unknown, not zero.
+        F.when(~F.col("data_type").startswith("map<"), F.coalesce("distinct_count", F.lit(0))).cast("bigint").alias("distinct_count"),
         "mean",
         "stddev",
         "min_value",

@@ -7,39 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from washbay.functions.columns import col, field_map, is_numeric, present, require_columns
-from washbay.operators.values import distinct_counts
 
-# HyperLogLog++ relative standard deviation. 1.5% gives 2^13 registers (a standard error
-# of 1.15%), so a 5% error lies more than four standard errors away; each halving of the
-# deviation quadruples the registers and, measured, doubles the per-row cost.
-DISTINCT_RSD = 0.015
-# Columns estimated at or below this many distinct values are recounted exactly; their
-# exact (column, value) pairs are few, so that second pass shuffles almost nothing.
-EXACT_BELOW = 10_000
+# Theta sketches keep 2^14 hashes: counts below that are exact, and the standard error beyond is 0.8 %.
+LOG_SKETCH_SIZE = 14
 
 
-def approx_distinct(df: DataFrame, columns=None, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct present values per column (NULL, and NaN in floats, left out).
-
-    One HyperLogLog++ pass estimates every column; low-cardinality columns are then
-    counted exactly, so small counts carry no estimation error at all.
-    """
+def approx_distinct(df: DataFrame, columns=None, log_size: int = LOG_SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct present values per column (NULL, and NaN in floats, left out), in one pass."""
     names = require_columns(df, columns) if columns is not None else [
         f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)
     ]
     fmap = field_map(df)
-    aggs = [F.approx_count_distinct(present(col(n), fmap[n].dataType), rsd).alias(f"e{i}") for i, n in enumerate(names)]
-    estimates = df.agg(*aggs).collect()[0]
-    small = [n for i, n in enumerate(names) if estimates[f"e{i}"] <= exact_below]
-    spark = df.sparkSession
-    approx = spark.createDataFrame(
-        [(n, float(estimates[f"e{i}"])) for i, n in enumerate(names)], "column_name string, estimate double"
-    )
-    exact = distinct_counts(df, small)
-    out = approx.join(exact, "column_name", "left")
-    return out.select(
-        "column_name", F.coalesce(F.col("distinct_count").cast("double"), F.col("estimate")).alias("approx_distinct")
-    )
+    rows = []
+    for n in names:
+        value = present(col(n), fmap[n].dataType)
+        sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), log_size)
+        estimate = F.coalesce(F.theta_sketch_estimate(sketch).cast("double"), F.lit(0.0))
+        rows.append(F.struct(F.lit(n).alias("column_name"), estimate.alias("approx_distinct")))
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def approx_quartiles(df: DataFrame, columns=None, accuracy: int = 10000) -> DataFrame:

@@ -68,15 +68,12 @@ def from_text(text: str, dtype: T.DataType) -> Column:
 
 
 TEXT_TYPES = (T.StringType, T.BinaryType)
-# Largest number of fingerprints tied for the highest count whose values are compared
-# through a broadcast; beyond it a column falls back to grouping by its values.
-TIE_LIMIT = 10_000
 FINGERPRINT = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 
 
 def fingerprint(c: Column) -> Column:
-    """Two independent 64-bit hashes of a value; NULL for NULL."""
-    return F.when(c.isNotNull(), F.struct(F.xxhash64(c).alias("a"), F.xxhash64(c, F.lit("washbay")).alias("b")))
+    """Two 64-bit hashes of a value from different seeds; NULL for NULL."""
+    return F.when(c.isNotNull(), F.struct(F.xxhash64(c).alias("a"), F.xxhash64(F.lit("washbay"), c).alias("b")))
 
 
 def is_text(dtype: T.DataType) -> bool:
@@ -100,72 +97,51 @@ def fit_column_values(df: DataFrame, strategies: dict[str, str], nan_is_missing:
 
     ``strategies`` maps a column name to ``mode``, ``min`` or ``max``. The mode is the most
     frequent present value, ties going to the smallest in the column's own type order;
-    ``value_count`` is how many rows hold it. Minimum and maximum skip the value counts:
-    their pairs share one key per column, which partial aggregation folds to a row per task.
+    ``value_count`` is how many rows hold it. Minimum and maximum are plain aggregates.
     """
     if not strategies:
         return []
     fmap = field_map(df)
     text = {n: s for n, s in strategies.items() if s == "mode" and is_text(fmap[n].dataType)}
-    others = {n: s for n, s in strategies.items() if n not in text}
-    # The two fits read the same input independently, so their jobs are submitted together.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        by_value = pool.submit(_fit_by_value, df, others, nan_is_missing)
-        by_fingerprint = pool.submit(_text_modes, df, list(text))
-        found = {c.column_name: c for c in by_value.result() + by_fingerprint.result()}
+    modes = [n for n, s in strategies.items() if s == "mode" and n not in text]
+    extremes = {n: s for n, s in strategies.items() if s != "mode"}
+    # The fits read the same input independently, so their jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        fits = [
+            pool.submit(_modes_by_value, df, modes, nan_is_missing),
+            pool.submit(_text_modes, df, list(text)),
+            pool.submit(_extremes, df, extremes, nan_is_missing),
+        ]
+        found = {c.column_name: c for fit in fits for c in fit.result()}
     return [found[n] for n in strategies]
 
 
-def _fit_by_value(df: DataFrame, strategies: dict[str, str], nan_is_missing: bool = True) -> list[ColumnStats]:
-    """Mode, min or max of each column by grouping on the values themselves (one job)."""
+def _extremes(df: DataFrame, strategies: dict[str, str], nan_is_missing: bool = True) -> list[ColumnStats]:
+    """Minimum or maximum of each column, all in one aggregate over one scan."""
     if not strategies:
         return []
     fmap = field_map(df)
-    fields = [fmap[n] for n in strategies]
-    struct, slots = slot_layout(fields)
-    elements = []
-    for i, f in enumerate(fields):
-        v = slot_value(f, struct, slots[f.name], nan_is_missing)
-        key = v if strategies[f.name] == "mode" else F.lit(None).cast(struct)
-        elements.append(F.struct(F.lit(i).alias("ci"), key.alias("k"), v.alias("v")))
-    pairs = df.select(F.inline(F.array(*elements)))
-    # Minimum and maximum are taken per numeric slot: scalar buffers keep both
-    # aggregations on the hash-based path (struct-typed buffers would force a sort).
-    extreme_slots = sorted({slots[f.name] for f in fields if strategies[f.name] != "mode"})
-    slot_names = [struct.fields[j].name for j in extreme_slots]
-    counted = pairs.groupBy("ci", "k").agg(
-        F.count("v").alias("n"),
-        *[F.min(F.col("v").getField(n)).alias(f"lo_{n}") for n in slot_names],
-        *[F.max(F.col("v").getField(n)).alias(f"hi_{n}") for n in slot_names],
-    )
-    best = counted.groupBy("ci").agg(
-        F.min(F.when(F.col("k").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("k").alias("val")))).alias(
-            "best"
-        ),
-        *[F.min(f"lo_{n}").alias(f"lo_{n}") for n in slot_names],
-        *[F.max(f"hi_{n}").alias(f"hi_{n}") for n in slot_names],
-    )
-    none = F.lit(None).cast("string")
-    rows = best.select(
-        "ci",
-        (-F.col("best.neg")).alias("mode_count"),
-        slot_text(F.col("best.val"), struct).alias("mode_text"),
-        F.coalesce(none, *[F.col(f"lo_{n}").cast("string") for n in slot_names]).alias("lo_text"),
-        F.coalesce(none, *[F.col(f"hi_{n}").cast("string") for n in slot_names]).alias("hi_text"),
-    ).collect()
-    by_index = {r["ci"]: r for r in rows}
-    out = []
-    for i, f in enumerate(fields):
-        strategy = strategies[f.name]
-        r = by_index.get(i)
-        if r is None:
-            out.append(ColumnStats(f.name, f.dataType, strategy, None, None))
-        elif strategy == "mode":
-            out.append(ColumnStats(f.name, f.dataType, strategy, r["mode_count"], r["mode_text"]))
-        else:
-            text = r["lo_text"] if strategy == "min" else r["hi_text"]
-            out.append(ColumnStats(f.name, f.dataType, strategy, None, text))
-    return out
+    found = []
+    for i, (name, strategy) in enumerate(strategies.items()):
+        value = present(col(name), fmap[name].dataType, nan_is_missing)
+        value = F.min(value) if strategy == "min" else F.max(value)
+        text = F.hex(value) if isinstance(fmap[name].dataType, T.BinaryType) else value.cast("string")
+        found.append(text.alias(f"c{i}"))
+    row = df.agg(*found).first()
+    return [ColumnStats(n, fmap[n].dataType, s, None, row[i]) for i, (n, s) in enumerate(strategies.items())]
+
+
+def _modes_by_value(df: DataFrame, names: list[str], nan_is_missing: bool = True) -> list[ColumnStats]:
+    """Mode of each column by grouping on the values themselves (one job)."""
+    if not names:
+        return []
+    fmap = field_map(df)
+    struct, _ = slot_layout([fmap[n] for n in names])
+    counted = value_pairs(df, names, nan_is_missing).groupBy("ci", "v").agg(F.count(F.lit(1)).alias("n"))
+    best = counted.groupBy("ci").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("v").alias("val"))).alias("best"))
+    rows = best.select("ci", (-F.col("best.neg")).alias("n"), slot_text(F.col("best.val"), struct).alias("text")).collect()
+    found = {r["ci"]: (r["n"], r["text"]) for r in rows}
+    return [ColumnStats(n, fmap[n].dataType, "mode", *found.get(i, (None, None))) for i, n in enumerate(names)]
 
 
 def _text_modes(df: DataFrame, names: list[str]) -> list[ColumnStats]:
@@ -174,9 +150,8 @@ def _text_modes(df: DataFrame, names: list[str]) -> list[ColumnStats]:
     Job 1 counts each (column, fingerprint) pair and, per column, the highest count, how
     many fingerprints share it, and the smallest such fingerprint. When the highest count
     is 1 every present value ties, so the mode is simply the column's minimum. Otherwise
-    the tied fingerprints (one, usually) are broadcast and a last scan takes the smallest
-    value among the rows that carry them. A column with more ties than ``TIE_LIMIT`` is
-    grouped by value instead.
+    a last scan takes the smallest value among the rows that carry a tied fingerprint (one,
+    usually).
     """
     if not names:
         return []
@@ -207,17 +182,14 @@ def _text_modes(df: DataFrame, names: list[str]) -> list[ColumnStats]:
     out: dict[str, ColumnStats] = {}
     need_min: list[int] = []
     need_ties: list[int] = []
-    by_value: list[str] = []
     for i, n in enumerate(names):
         r = summary.get(i)
         if r is None:
             out[n] = ColumnStats(n, fmap[n].dataType, "mode", None, None)
         elif r["m"] == 1 or r["ties"] == 1:
             need_min.append(i)
-        elif r["ties"] <= TIE_LIMIT:
-            need_ties.append(i)
         else:
-            by_value.append(n)
+            need_ties.append(i)
     winners = []
     for i in need_min:
         r = summary[i]
@@ -227,12 +199,10 @@ def _text_modes(df: DataFrame, names: list[str]) -> list[ColumnStats]:
         tied = (
             counted.join(F.broadcast(top), "ci")
             .where((F.col("n") == F.col("m")) & F.col("ci").isin(need_ties))
-            .select("ci", F.col("fp.a").alias("a"), F.col("fp.b").alias("b"))
-            .collect()
+            .select("ci", "fp", F.lit(True).alias("won"))
         )
-        winners += [(r["ci"], r["a"], r["b"]) for r in tied]
     every = [i for i in need_min if summary[i]["m"] == 1]
-    if winners or every:
+    if winners or need_ties or every:
         struct, slots = slot_layout([fmap[n] for n in names])
         rows = [
             F.struct(
@@ -240,14 +210,16 @@ def _text_modes(df: DataFrame, names: list[str]) -> list[ColumnStats]:
                 fingerprint(col(names[i])).alias("fp"),
                 slot_value(fmap[names[i]], struct, slots[names[i]]).alias("v"),
             )
-            for i in sorted(set(every) | {w[0] for w in winners})
+            for i in sorted({*every, *need_ties, *(w[0] for w in winners)})
         ]
         values = df.select(F.inline(F.array(*rows))).where(F.col("v").isNotNull())
-        if winners:
+        if winners or need_ties:
             chosen = df.sparkSession.createDataFrame(winners, "ci int, a bigint, b bigint").select(
                 "ci", F.struct("a", "b").alias("fp"), F.lit(True).alias("won")
             )
-            values = values.join(F.broadcast(chosen), ["ci", "fp"], "left").where(
+            if need_ties:
+                chosen = chosen.union(tied)
+            values = values.join(chosen, ["ci", "fp"], "left").where(
                 F.col("won") | F.col("ci").isin(every) if every else F.col("won")
             )
         else:
@@ -256,8 +228,6 @@ def _text_modes(df: DataFrame, names: list[str]) -> list[ColumnStats]:
         for r in smallest.select("ci", slot_text(F.col("v"), struct).alias("t")).collect():
             n = names[r["ci"]]
             out[n] = ColumnStats(n, fmap[n].dataType, "mode", summary[r["ci"]]["m"], r["t"])
-    for c in _fit_by_value(df, {n: "mode" for n in by_value}):
-        out[c.column_name] = c
     return [out[n] for n in names]
 
 
