@@ -31,12 +31,12 @@ def _signed(value: int) -> int:
 
 
 def half_keys(words: list[bytes]) -> list[int]:
-    """Keys of a line's first and last half, for its own length and that of a line one word shorter."""
+    """Keys of a line's first (even) and last half (odd), for its own length and that of a line one word shorter."""
     n = len(words)
     keys = set()
     for half in {n // 2, (n - 1) // 2}:
-        keys.add(_signed(xxh64_intdigest(b" ".join(words[:half]), 2 * half)))
-        keys.add(_signed(xxh64_intdigest(b" ".join(words[n - half :]), 2 * half + 1)))
+        for last, part in enumerate((words[:half], words[n - half :])):
+            keys.add(_signed(xxh64_intdigest(b" ".join(part), half) & ~1 | last))
     return sorted(keys)
 
 
@@ -91,8 +91,9 @@ def _lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """(variant, whole, id, place) of ``lines`` (id, place, text): one row per deleted word, and the line itself.
+    """(variant, whole, place) of ``lines`` (place, text, halves): one row per deleted word, and the line itself.
 
+    Only words outside the half that another line shares are deleted; ``halves`` says which are shared (0, 1).
     Replaced words stand at the same position in both lines, so the position belongs to one kind of key; the other
     kind, without a position, meets a line's deletions with shorter lines.
     """
@@ -100,37 +101,41 @@ def _variants(lines: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             keys, whole, source = [], [], []
-            for i, text in enumerate(rows.column("text").to_pylist()):
+            for i, (text, shared) in enumerate(zip(rows.column("text").to_pylist(), rows.column("halves").to_pylist())):
                 without, own = deletion_keys(text.encode().split())
-                positions = np.arange(1, len(without) + 1, dtype=np.uint64)
+                half = (len(without) - 1) // 2
+                start, end = 0 if 1 in shared else half, len(without) if 0 in shared else len(without) - half
+                positions = np.arange(start + 1, end + 1, dtype=np.uint64)
+                without = without[start:end]
                 keys.append(np.concatenate([without ^ (positions * np.uint64(0xC2B2AE3D27D4EB4F)), without, np.array([own], np.uint64)]))
                 whole.append(np.append(np.zeros(2 * len(without), bool), True))
                 source.append(np.full(2 * len(without) + 1, i))
             at = pa.array(np.concatenate(source))
-            columns = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(whole)), rows.column("id").take(at), rows.column("place").take(at)]
-            yield pa.record_batch(columns, names=["variant", "whole", "id", "place"])
+            columns = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(whole)), rows.column("place").take(at)]
+            yield pa.record_batch(columns, names=["variant", "whole", "place"])
 
-    return lines.mapInArrow(run, "variant long, whole boolean, id binary, place struct<doc_id: long, key: long, line: int>")
+    return lines.mapInArrow(run, "variant long, whole boolean, place struct<doc_id: long, key: long, line: int>")
 
 
 def _near_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataFrame:
     """Digests of distinct ``lines`` that are one word away from an earlier one."""
     halves = lines.select("digest", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    maybe = lines.join(halves.join(shared, "half", "left_semi").select("digest").distinct(), "digest", "left_semi")
-    wanted = maybe.groupBy("place.key").agg(F.collect_list(F.struct("digest", "place")).alias("wanted"))
+    side = F.collect_set(F.col("half").bitwiseAND(F.lit(1)).cast("int"))
+    maybe = lines.drop("halves").join(halves.join(shared, "half", "left_semi").groupBy("digest").agg(side.alias("halves")), "digest")
+    wanted = maybe.groupBy("place.key").agg(F.collect_list(F.struct("digest", "place", "halves")).alias("wanted"))
     found = docs.select("key", "text").dropDuplicates(["key"]).join(wanted, "key").select("text", F.explode("wanted").alias("w"))
     line = F.element_at(F.split("text", "\n"), F.col("w.place.line") + 1)
-    candidates = folder.write(found.select(F.col("w.digest").alias("id"), F.col("w.place").alias("place"), line.alias("text")), "candidates")
+    candidates = folder.write(found.select(F.col("w.digest").alias("id"), F.col("w.place").alias("place"), F.col("w.halves").alias("halves"), line.alias("text")), "candidates")
     variants = folder.write(_variants(candidates), "variants")
     # A key's earliest line, and the line that is the key itself, are partners enough for all others with it.
     partners = variants.groupBy("variant").agg(
-        F.count("*").alias("n"), F.min(F.struct("place", "id")).alias("first"), F.min(F.when(F.col("whole"), F.struct("place", "id"))).alias("own")
+        F.count("*").alias("n"), F.min("place").alias("first"), F.min(F.when(F.col("whole"), F.col("place"))).alias("own")
     )
-    met = variants.join(partners.where("n > 1"), "variant").select("id", "place", F.explode(F.array("first", "own")).alias("other"))
-    pairs = met.where(F.col("other.place") < F.col("place")).select("id", F.col("other.id").alias("earlier")).distinct()
-    text = candidates.select("id", "text")
-    both = pairs.join(text, "id").join(text.select(F.col("id").alias("earlier"), F.col("text").alias("earlier_text")), "earlier")
+    met = variants.join(partners.where("n > 1"), "variant").select("place", F.explode(F.array("first", "own")).alias("earlier"))
+    pairs = met.where(F.col("earlier") < F.col("place")).distinct()
+    text = candidates.select("id", "place", "text")
+    both = pairs.join(text, "place").join(text.select(F.col("place").alias("earlier"), F.col("text").alias("earlier_text")), "earlier")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
