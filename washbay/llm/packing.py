@@ -10,6 +10,7 @@ greedily, best match first. The last gap goes to the longest piece that fits, wh
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from math import ceil
@@ -29,7 +30,7 @@ from washbay.llm.common import plain_columns, split_words, text_slices
 from washbay.storage import RunFolder
 
 #: Documents in a shard, words that a worker remembers, and the gap that goes to the longest fit.
-SHARD, REMEMBERED, LAST_GAP = 2048, 1_000_000, 1024
+SHARD, REMEMBERED, LAST_GAP = 2048, 600_000, 1024
 #: Bytes of text tokenized at a time: the more, the more often a word repeats.
 TEXT_BYTES = 16_000_000
 #: BM25's usual constants for term saturation and document length.
@@ -65,8 +66,10 @@ class WordTokens:
             new |= {part: part is core for part in pair if part and part not in self.known}
         plain, other = [p for p, is_core in new.items() if is_core], [p for p, is_core in new.items() if not is_core]
         for tokenizer, some in ((self.bare, plain), (self.full, other)):
-            for part, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, np.uint32).tobytes()
+            for at in range(0, len(some), 2000):  # an encoding takes far more memory than its ids
+                few = some[at : at + 2000]
+                for part, found in zip(few, tokenizer.encode_batch_fast(few, add_special_tokens=False)):
+                    self.known[part] = array("I", found.ids).tobytes()
         for word, core, rest in parts:
             self.known[word] = (self.known[core] if core else b"") + (self.known[rest] if rest else b"")
 
