@@ -3,8 +3,8 @@
 The target is a parquet table partitioned by ``key_bucket`` (a hash of the key). A
 merge finds the changed keys by joining the incoming records with the target, then
 rewrites only the buckets those keys fall in: the bucket contents are staged first and
-then swapped in with a dynamic partition overwrite. Unchanged buckets are never read
-or written, and merging the same input again finds no change and writes nothing.
+then swapped in with a dynamic partition overwrite. Unchanged buckets are never
+written, and merging the same input again finds no change and writes nothing.
 """
 
 from __future__ import annotations
