@@ -58,28 +58,32 @@ def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
         F.coalesce("known", F.lit(0)).cast("long").alias("depth"),
         F.coalesce("score", F.lit(0.0)).cast("double").alias("total"),
     )
-    jumps, open_before = [folder.write(jump, "jump-0")], None
-    while (still_open := jumps[-1].where("up IS NOT NULL").count()) not in (0, open_before):
+    # Messages leave the climb once past their root, so later steps only handle the longest paths.
+    level = folder.write(jump, "jump-0")
+    climbing, rooted = [level.where("up IS NOT NULL")], level.where("up IS NULL")
+    open_before = None
+    while (still_open := climbing[-1].count()) not in (0, open_before):
         open_before = still_open  # unchanged: only replies in a circle are left
-        above = jumps[-1].select(
+        above = rooted.union(climbing[-1]).select(
             "tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("rest")
         )
-        jump = jumps[-1].join(above, ["tree", "up"], "left").select(
+        jump = climbing[-1].join(above, ["tree", "up"]).select(
             "tree",
             "node",
             F.col("next").alias("up"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total"),
+            (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("rest")).alias("total"),
         )
-        jumps.append(folder.write(jump, f"jump-{len(jumps)}"))
-    rooted = jumps[-1].where("up IS NULL").select("tree", "node", "depth", "total")
-    answered = jumps[0].where("up IS NOT NULL").select("tree", F.col("up").alias("node")).distinct()
+        level = folder.write(jump, f"jump-{len(climbing)}")
+        climbing.append(level.where("up IS NOT NULL"))
+        rooted = rooted.union(level.where("up IS NULL"))
+    answered = climbing[0].select("tree", F.col("up").alias("node")).distinct()
     order = Window.partitionBy("tree").orderBy(F.desc("total"), "node")
     leaves = rooted.join(answered, ["tree", "node"], "left_anti").withColumn("branch", F.row_number().over(order))
     path = leaves.where(F.col("branch") <= keep).select("tree", "branch", F.col("node").alias("leaf"), "node")
     # Climbing by every power of two, largest first, reaches each ancestor exactly once.
-    for k in reversed(range(len(jumps) - 1)):
-        steps = jumps[k].where("up IS NOT NULL").select("tree", "node", "up")
+    for k in reversed(range(len(climbing) - 1)):
+        steps = climbing[k].select("tree", "node", "up")
         climbed = path.join(steps, ["tree", "node"]).select("tree", "branch", "leaf", F.col("up").alias("node"))
         path = folder.write(path.union(climbed), f"path-{k}")
     return path.join(rooted.select("tree", "node", "depth"), ["tree", "node"])
