@@ -1,6 +1,8 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from washbay.operators import upsert
 
 T0, T1, T2 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1), dt.datetime(2022, 1, 1)
@@ -18,7 +20,7 @@ def test_newer_rows_replace_older_new_keys_insert_and_rerun_changes_nothing(spar
     root = tempfile.mkdtemp(prefix="upsert-")
     path = f"{root}/target"
     upsert.create_bucketed(target, path, "id", 4)
-    changed = upsert.merge_newer(spark, path, f"{root}/staging", incoming, "id", "loaded_at", "arrived_at", ["title", "n"], 4)
+    changed = upsert.merge_newer(spark, path, incoming, "id", "loaded_at", "arrived_at", ["title", "n"], 4)
     assert changed == 2
     got = {r["id"]: tuple(r) for r in upsert.read_bucketed(spark, path).collect()}
     assert got == {
@@ -27,6 +29,36 @@ def test_newer_rows_replace_older_new_keys_insert_and_rerun_changes_nothing(spar
         3: (3, "c", 30, "keep", T1),
         4: (4, "D", 40, None, T2),
     }
-    again = upsert.merge_newer(spark, path, f"{root}/staging", incoming, "id", "loaded_at", "arrived_at", ["title", "n"], 4)
+    again = upsert.merge_newer(spark, path, incoming, "id", "loaded_at", "arrived_at", ["title", "n"], 4)
     assert again == 0
     assert {r["id"]: tuple(r) for r in upsert.read_bucketed(spark, path).collect()} == got
+
+
+def test_a_merge_cut_short_loses_nothing_and_can_run_again(spark, monkeypatch):
+    columns = "id bigint, title string, loaded_at timestamp_ntz"
+    path = tempfile.mkdtemp(prefix="upsert-") + "/target"
+    upsert.create_bucketed(spark.createDataFrame([(i, "old", T0) for i in range(20)], columns), path, "id", 4)
+    incoming = spark.createDataFrame([(i, "new", T1) for i in range(15, 25)], columns)
+    merge = (spark, path, incoming, "id", "loaded_at", "loaded_at", ["title"], 4)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            upsert.merge_newer(*merge)
+    assert {r["id"]: r["title"] for r in upsert.read_bucketed(spark, path).collect()} == dict.fromkeys(range(20), "old")
+    assert upsert.merge_newer(*merge) == 10
+    rows = [(r["id"], r["title"]) for r in upsert.read_bucketed(spark, path).collect()]
+    assert sorted(rows) == [(i, "old" if i < 15 else "new") for i in range(25)]
+
+
+def test_an_empty_table_takes_its_first_rows(spark):
+    columns = "id bigint, title string, loaded_at timestamp_ntz"
+    path = tempfile.mkdtemp(prefix="upsert-") + "/target"
+    upsert.create_bucketed(spark.createDataFrame([], columns), path, "id", 4)
+    assert upsert.read_bucketed(spark, path).count() == 0
+    incoming = spark.createDataFrame([(1, "a", T1)], columns)
+    assert upsert.merge_newer(spark, path, incoming, "id", "loaded_at", "loaded_at", ["title"], 4) == 1
+    assert [tuple(r) for r in upsert.read_bucketed(spark, path).collect()] == [(1, "a", T1)]

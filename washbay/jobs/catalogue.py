@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from washbay.functions.columns import select_by_type
 from washbay.jobs.tables import load
-from washbay.operators import dates, dedup, impute, profile, recommend, scale, text
+from washbay.operators import correlation, dates, dedup, history, impute, profile, recommend, recover, scale, text
+from washbay.plans.advise import clean_as_advised, plan_rows
 from washbay.plans.steps import Step, plan_to_json, run_plan
 from washbay.storage import RunFolder
 
@@ -213,3 +214,32 @@ def catalogue_chained_cleaning(spark: SparkSession, folder: str, steps=None) ->
     run = RunFolder(spark, "chained_cleaning")
     run.write_json(plan_to_json(steps), "plan")
     return run.write(cleaned, "table")
+
+
+def catalogue_advised_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the catalogue as the recommenders advise, each step on the output of the one before;
+    the plan is stored as rows of the plans table, so it can be run again."""
+    run = RunFolder(spark, "advised_cleaning")
+    cleaned, steps = clean_as_advised(movies(spark, folder), run.write)
+    run.write(plan_rows(cleaned, steps, "movies"), "plan")
+    return cleaned
+
+
+def catalogue_consolidated_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per film, each gap filled with the newest value that the film ever had."""
+    return history.consolidate(movies(spark, folder), "movie_id", "loaded_at")
+
+
+def catalogue_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of each pair of numeric catalogue columns, which shows columns that repeat each other."""
+    numbers = [c for c in catalogue_numeric_columns(spark, folder).columns if c != "movie_id"]
+    return correlation.correlate(movies(spark, folder), numbers)
+
+
+def catalogue_recovered_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue with number columns that arrived as text turned into numbers; values that
+    are no numbers are written apart with their column and film."""
+    df = movies(spark, folder)
+    found = recover.numeric_text_columns(df)
+    RunFolder(spark, "recovered_numbers").write(recover.unconverted_values(df, found, "movie_id"), "unconverted")
+    return recover.to_numbers(df, found)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from washbay.functions.columns import col
 from washbay.functions.dates import SATURDAY_SUNDAY, day_difference, extract_part
 from washbay.jobs.tables import load
-from washbay.operators import dates, dedup, impute, profile, recommend, scale, sketches, text, validate
+from washbay.operators import dates, dedup, drift, history, impute, profile, recommend, scale, sketches, text, validate
 from washbay.operators.impute import load_imputation, plan_json
 from washbay.storage import RunFolder
 from pyspark.sql import types as T
@@ -227,3 +227,16 @@ def ratings_outliers_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def ratings_approx_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of the rating and helpful-vote columns."""
     return sketches.approx_quartiles(ratings(spark, folder), ["rating", "helpful_votes"])
+
+
+def ratings_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month after the fit period, how far rating values moved from those the fills were fitted on,
+    which tells when to fit again."""
+    df = ratings(spark, folder)
+    return drift.drift_by_month(fit_rows(df), apply_rows(df), "rated_at", ["rating", "device", "helpful_votes"])
+
+
+def ratings_with_known_film(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating event with the film's catalogue record as it stood when the rating was made."""
+    events = dedup.drop_repeated_events(ratings(spark, folder), "rating_id")
+    return history.attach_as_known(events, load(spark, folder, "movies"), "movie_id", "rated_at", "loaded_at")

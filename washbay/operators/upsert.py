@@ -1,10 +1,9 @@
 """Keyed merge of newer records into a table stored in hash buckets of its key.
 
-The target is a parquet table partitioned by ``key_bucket`` (a hash of the key). A
-merge finds the changed keys by joining the incoming records with the target, then
-rewrites only the buckets those keys fall in: the bucket contents are staged first and
-then swapped in with a dynamic partition overwrite. Unchanged buckets are never
-written, and merging the same input again finds no change and writes nothing.
+A merge reads only the buckets that incoming keys fall in and writes those that change, as new
+files. A commit record then names the files that are current for each bucket. Readers
+follow the commits, so a merge that is cut short leaves the table as it was, and nothing stored is ever
+replaced. Large buckets are written by several tasks. One merge may run at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from washbay.functions.columns import col
 
@@ -23,20 +23,49 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def create_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write ``df`` as a new target table, partitioned by the hash bucket of ``key``."""
-    keyed = df.withColumn(BUCKET, bucket_of(col(key), buckets))
-    keyed.repartition(col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+def _write_buckets(df: DataFrame, path: str) -> str:
+    """Write the rows under a new attempt's name; they count only once committed."""
+    attempt = f"merge-{uuid.uuid4().hex}"
+    rows = df.hint("rebalance", BUCKET)
+    rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{path}/data/attempt={attempt}")
+    return attempt
+
 
+def _commit(spark: SparkSession, path: str, attempt: str, version: int, buckets: list[int]) -> None:
+    """Make the attempt current for its buckets, with a single file that appears whole or not at all."""
+    rows = [(version, attempt, b) for b in buckets]
+    commits = spark.createDataFrame(rows, f"version bigint, attempt string, {BUCKET} int")
+    commits.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+
+def create_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write ``df`` as a new target table, in hash buckets of ``key``."""
+    df.limit(0).write.mode("errorifexists").parquet(f"{path}/schema")
+    attempt = _write_buckets(df.withColumn(BUCKET, bucket_of(col(key), buckets)), path)
+    _commit(df.sparkSession, path, attempt, 0, list(range(buckets)))
+
+
+def read_bucketed(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
+    """The table as of the last commit, or only the given buckets of it."""
+    commits = spark.read.parquet(f"{path}/commits")
+    if buckets is not None:
+        commits = commits.where(col(BUCKET).isin(buckets))
+    current = commits.groupBy(BUCKET).agg(F.max_by("attempt", "version").alias("attempt")).collect()
+    live: dict[str, list[int]] = {}
+    for r in current:
+        live.setdefault(r["attempt"], []).append(r[BUCKET])
+    schema = spark.read.parquet(f"{path}/schema").schema
+    bucketed = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+    found = spark.createDataFrame([], schema)
+    for attempt, numbers in live.items():
+        stored = spark.read.schema(bucketed).parquet(f"{path}/data/attempt={attempt}")
+        found = found.unionByName(stored.where(col(BUCKET).isin(numbers)).drop(BUCKET))
+    return found
 
 
 def merge_newer(
     spark: SparkSession,
     path: str,
-    staging: str,
     incoming: DataFrame,
     key: str,
     version: str,
@@ -46,30 +75,27 @@ def merge_newer(
 ) -> int:
     """Merge ``incoming`` (one row per key) into the target; return the number of changed keys.
 
-    This is an in-place update of the target: the files of the buckets holding changed keys
-    are replaced by their merged contents. Nothing else in the target is touched.
-
     A key present in both is updated only when ``incoming_version`` is strictly newer than
     the target's ``version``: the ``replaced`` columns take the incoming values (NULLs
     included) and ``version`` becomes the incoming version. A new key is inserted with the
     incoming columns and NULL elsewhere. Keys only in the target stay as they are.
+    ``buckets`` is the number that the table was created with.
     """
-    staging = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-    target = spark.read.parquet(path)
-    columns = [c for c in target.columns if c != BUCKET]
-    schema = {f.name: f.dataType for f in target.schema.fields}
-    inc = incoming.select(
+    staging = f"{path}/staged/{uuid.uuid4().hex}"
+    staged = incoming.select(
         col(key).alias("__key"),
         col(incoming_version).alias("__version"),
         *[col(c).alias(f"__in_{c}") for c in replaced],
+        bucket_of(col(key), buckets).alias(BUCKET),
     )
-    bucket = bucket_of(F.col("__key"), buckets)
-    current = target.select(*[col(c) for c in columns], col(BUCKET))
-    probe = inc.withColumn(BUCKET, bucket)
-    matched = probe.join(current, (F.col("__key") == col(key)) & (probe[BUCKET] == current[BUCKET]), "left")
+    staged.write.mode("errorifexists").parquet(f"{staging}/incoming")
+    inc = spark.read.parquet(f"{staging}/incoming")
+    reached = [r[BUCKET] for r in inc.select(BUCKET).distinct().collect()]
+    current = read_bucketed(spark, path, reached)
+    schema = {f.name: f.dataType for f in current.schema.fields}
+    matched = inc.join(current, F.col("__key") == col(key), "left")
     is_new = col(key).isNull()
-    newer = F.col("__version") > col(version)
-    changed = matched.where(is_new | newer)
+    changed = matched.where(is_new | (F.col("__version") > col(version)))
 
     def merged(c: str) -> Column:
         if c == key:
@@ -80,23 +106,14 @@ def merge_newer(
             return F.col(f"__in_{c}").cast(schema[c]).alias(c)
         return F.when(is_new, F.lit(None).cast(schema[c])).otherwise(col(c)).alias(c)
 
-    updates = changed.select(*[merged(c) for c in columns], probe[BUCKET].alias(BUCKET))
-    updates.write.mode("errorifexists").parquet(staging + "/updates")
-    updates = spark.read.parquet(staging + "/updates")
-    n_changed = updates.count()
-    if n_changed == 0:
+    changed.select(*[merged(c) for c in current.columns], BUCKET).write.mode("errorifexists").parquet(f"{staging}/updates")
+    updates = spark.read.parquet(f"{staging}/updates")
+    per_bucket = {r[BUCKET]: r["count"] for r in updates.groupBy(BUCKET).count().collect()}
+    if not per_bucket:
         return 0
-    touched = [r[BUCKET] for r in updates.select(BUCKET).distinct().collect()]
-    kept = spark.read.parquet(path).where(col(BUCKET).isin(touched)).join(
-        updates.select(col(key)), key, "left_anti"
-    )
-    rewritten = kept.select(*[col(c) for c in columns], col(BUCKET)).unionByName(updates)
-    rewritten.repartition(col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging + "/buckets")
-    (
-        spark.read.parquet(staging + "/buckets")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-    return n_changed
+    touched = sorted(per_bucket)
+    kept = read_bucketed(spark, path, touched).join(updates.select(col(key)), key, "left_anti")
+    attempt = _write_buckets(kept.withColumn(BUCKET, bucket_of(col(key), buckets)).unionByName(updates), path)
+    last = spark.read.parquet(f"{path}/commits").agg(F.max("version")).first()[0]
+    _commit(spark, path, attempt, last + 1, touched)
+    return sum(per_bucket.values())
