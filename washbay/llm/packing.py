@@ -52,8 +52,6 @@ class WordTokens:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
         parts, new = [], {}
         for word in words:
             stem = word.rstrip(punctuation)
@@ -78,9 +76,9 @@ class WordTokens:
         n_words, distinct, index = split_words(texts)
         words = distinct.to_pylist()
         if new := [w for w in words if w not in self.known]:
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known = {w: self.known[w] for w in words if w in self.known}
             self._learn(new)
-            if any(w not in self.known for w in words):
-                self._learn(words)  # the memory was cleared on the way
         found = [self.known[w] for w in words]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         flat, starts, counts = np.frombuffer(b"".join(found), np.uint32), np.cumsum(sizes) - sizes, sizes[index]
