@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from washbay.llm import html, jobs, language, toxicity
 
@@ -65,3 +66,22 @@ def test_main_text_of_a_made_up_page():
     assert html.main_text(None) == html.main_text("") == html.main_text("<p>") == ""
     bare = f"<body><ul><li><a href=x>One</a></li><li><a href=y>Two</a></li></ul><p>{story}</p><p>{story}</p><p><a href=z>Next</a></p>"
     assert html.main_text(bare) == f"{story}\n\n{story}"
+
+
+#: Made-up article for the tests of page layouts.
+STORY = "The ferry came late that morning because the fog lay so thick on the water that nobody could see the far shore at all."
+ARTICLE = f"<h1>Ferry and fog</h1><p>{STORY}</p><p>Then it came.</p><p>{STORY}</p>"
+ARTICLE_TEXT = f"Ferry and fog\n\n{STORY}\n\nThen it came.\n\n{STORY}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<html><head><title>x</title><meta charset=utf-8><body><article>{ARTICLE}</article>",
+        f"<head><title>x</title><article>{ARTICLE}</article>",
+        f'<body><article><svg class="icon" />{ARTICLE}<svg><text>no</text><svg></svg>no</svg></article>',
+        f"<body><article><button>{ARTICLE}</article>",
+    ],
+)
+def test_elements_without_an_end_tag_hide_nothing_else(page):
+    assert html.main_text(page).removeprefix("x\n\n") == ARTICLE_TEXT

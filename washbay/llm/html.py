@@ -19,10 +19,14 @@ from pyspark.sql import DataFrame
 
 from washbay.llm.common import plain_columns, text_slices
 
-_HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)|<![^>]*>|<\?[^>]*>",
+#: What holds no markup of its own. Without an end tag it runs to the end of the page, but a title only to that of the head.
+_RAW = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|iframe|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<title\b[^>]*>.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)|<![^>]*>|<\?[^>]*>",
     re.S | re.I,
 )
+#: Tags of elements whose content isn't text of the page.
+_HIDDEN = re.compile(r"""<(/?)(noscript|template|svg|select|button)\b(?:(?:[^<>"']|"[^"]*"|'[^']*')*|[^<>]*)>""", re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<(/?)([a-zA-Z][\w:-]*)([^<>]*)>""")
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
@@ -60,9 +64,32 @@ def _kind(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     return furniture, not furniture and (name in ("article", "main") or bool(names and _ARTICLE.search(names)))
 
 
+def _visible(html: str) -> str:
+    """``html`` without comments, scripts and other elements that show no text of the page.
+
+    An element that is never closed loses only its tag, and a self-closed svg is empty.
+    """
+    html = _RAW.sub(" ", html)
+    starts: dict[str, list[int]] = {}
+    hidden: list[tuple[int, int]] = []
+    for tag in _HIDDEN.finditer(html):
+        name = tag[2].lower()
+        if not tag[1]:
+            if name != "svg" or not tag[0].endswith("/>"):
+                starts.setdefault(name, []).append(tag.start())
+        elif starts.get(name):
+            hidden.append((starts[name].pop(), tag.end()))
+    pieces, at = [], 0
+    for start, end in sorted(hidden):
+        if start >= at:
+            pieces.append(html[at:start])
+        at = max(at, end)
+    return " ".join([*pieces, html[at:]])
+
+
 def text_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded and white space made single."""
-    html = _HIDDEN.sub(" ", html)
+    html = _visible(html)
     blocks: list[Block] = []
     parts: list[tuple[str, bool, bool]] = []  # open page parts: name, furniture, article
     pieces: list[str] = []
