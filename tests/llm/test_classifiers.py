@@ -85,3 +85,24 @@ ARTICLE_TEXT = f"Ferry and fog\n\n{STORY}\n\nThen it came.\n\n{STORY}"
 )
 def test_elements_without_an_end_tag_hide_nothing_else(page):
     assert html.main_text(page).removeprefix("x\n\n") == ARTICLE_TEXT
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="elementor-widget elementor-widget-text-editor"><div>{}</div></div>',
+        '<div class="content-sidebar-wrap"><main>{}</main><aside><p>Latest news</p></aside></div>',
+        '<div class="site has-sidebar"><div>{}</div></div>',
+        '<form id="aspnetForm"><div>{}</div></form>',
+        '<div class="sidebar"><article>{}</article></div>',
+    ],
+)
+def test_wrappers_named_like_furniture_keep_the_article(layout):
+    menu = "<nav><ul><li><a href=/>Home</a><li><a href=/a>About us</a></ul></nav>"
+    assert html.main_text(f"<body>{menu}{layout.format(ARTICLE)}<footer><p>All rights reserved.</p></footer>") == ARTICLE_TEXT
+
+
+def test_teasers_and_search_boxes_stay_furniture():
+    teaser = "<article><h3><a href=x>Another title</a></h3><p>A short excerpt of the other story</p></article>"
+    rest = f"<form><p>Search this site</p></form><aside>{teaser}{teaser}</aside>"
+    assert html.main_text(f"<body><article>{ARTICLE}</article>{rest}") == ARTICLE_TEXT

@@ -1,8 +1,8 @@
 """Main text of web pages by shallow features of their text blocks.
 
 A page becomes a flat list of text blocks. Each has its word count and link density, those of the
-blocks before and after it, and two facts on where it lies: in a part that names itself
-as page furniture, or in one that names itself as the article. A small decision tree, grown from a
+blocks before and after it, and two facts on where it lies: how far the part around it is page
+furniture, and whether it is the article. A small decision tree, grown from a
 table of labelled blocks, tells text from furniture.
 """
 
@@ -34,7 +34,7 @@ _BLOCKS = frozenset(
 )
 #: Elements that hold parts of a page and so may say what a part is.
 _PARTS = frozenset("article aside details dialog div dl fieldset footer form header main menu nav ol section table ul".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 #: Words in class, id or role that name page furniture, and those that name the article.
 _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|login|masthead|menu|modal|nav\w*"
@@ -42,6 +42,9 @@ _FURNITURE = re.compile(
     r"|social|sponsor\w*|subscribe|taboola|tags|toolbar|widget|alert|complementary|contentinfo)(?=$|[\s_-])",
     re.I,
 )
+#: Names that only tell what a part has beside it, and those that stand around furniture and whole pages alike.
+_STATE = re.compile(r"(?:^|[_-])(?:has|no|with|without)[_-]", re.I)
+_WRAPPER = re.compile(r"(?:^|[_-])widget|sidebar.*[_-](?:layout|page|wrap)|(?:content|layout|main|page)[_-](?:.*[_-])?sidebar", re.I)
 _ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -53,15 +56,42 @@ class Block:
     text: str
     words: int
     link_density: float
-    furniture: bool
+    furniture: float
     article: bool
 
 
-def _kind(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether a page part names itself as furniture, and as the article."""
+def _named_furniture(names: str) -> float:
+    """1 if one of the names is that of furniture, 0.5 if one may be, else 0."""
+    found = 0.0
+    if _FURNITURE.search(names):
+        for name in names.split():
+            if _FURNITURE.search(name) and not _STATE.search(name):
+                if not _WRAPPER.search(name):
+                    return 1.0
+                found = 0.5
+    return found
+
+
+def _kind(name: str, attributes: str, furniture: float, article: bool) -> tuple[float, bool]:
+    """How far a page part is furniture (0, 0.5 or 1), and whether it is the article, given the same of the part around it.
+
+    Widgets may hold anything, and so may forms but for those inside an article: both are 0.5. An article or main part inside furniture
+    is no furniture for sure: main never is, and an article there may be a teaser as well as the page's own.
+    """
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-    furniture = name in _FURNITURE_TAGS or name == "header" and not in_article or bool(names and _FURNITURE.search(names))
-    return furniture, not furniture and (name in ("article", "main") or bool(names and _ARTICLE.search(names)))
+    boxed = name in _FURNITURE_TAGS or name == "header" and not article or name == "form" and article
+    own = 1.0 if boxed else _named_furniture(names)
+    if own == 1:
+        return 1.0, False
+    if name == "main":
+        return 0.0, True
+    if name == "article":
+        return (0.5 if furniture == 1 else 0.0), True
+    if own or name == "form":
+        return max(furniture, 0.5), article
+    if furniture < 1 and names and _ARTICLE.search(names):
+        return 0.0, True
+    return furniture, article
 
 
 def _visible(html: str) -> str:
@@ -91,7 +121,7 @@ def text_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded and white space made single."""
     html = _visible(html)
     blocks: list[Block] = []
-    parts: list[tuple[str, bool, bool]] = []  # open page parts: name, furniture, article
+    parts: list[tuple[str, float, bool]] = []  # open page parts: name, furniture, article
     pieces: list[str] = []
     linked: list[str] = []
     in_link, at = False, 0
@@ -101,7 +131,7 @@ def text_blocks(html: str) -> list[Block]:
         if text:
             words = text.count(" ") + 1
             of_links = len(unescape(" ".join(linked)).split())
-            _, furniture, article = parts[-1] if parts else ("", False, False)
+            _, furniture, article = parts[-1] if parts else ("", 0.0, False)
             blocks.append(Block(text, words, min(1.0, of_links / words), furniture, article))
         pieces.clear()
         linked.clear()
@@ -130,9 +160,8 @@ def text_blocks(html: str) -> list[Block]:
                     while parts.pop()[0] != name:
                         pass
             elif not attributes.endswith("/"):
-                _, furniture, article = parts[-1] if parts else ("", False, False)
-                own = _kind(name, attributes, article)
-                parts.append((name, furniture or own[0], not own[0] and (article or own[1])))
+                _, furniture, article = parts[-1] if parts else ("", 0.0, False)
+                parts.append((name, *_kind(name, attributes, furniture, article)))
     add(html[at:])
     close()
     return blocks
@@ -147,7 +176,7 @@ def features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
 
 
 #: Labelled blocks, written by hand after common page layouts. Columns: words, link density, the same of the
-#: block before, the same of the block after, furniture, article; 1 for main text.
+#: block before, the same of the block after, furniture (0.5: perhaps), article; 1 for main text.
 LABELLED = [
     (1, 1.0, 0, 0.0, 1, 1.0, 1, 0, 0), (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0), (2, 1.0, 1, 1.0, 14, 0.0, 1, 0, 0),
     (9, 0.0, 1, 1.0, 8, 0.0, 1, 0, 0), (30, 0.0, 6, 0.2, 12, 0.0, 1, 0, 0), (55, 0.0, 48, 0.0, 60, 0.0, 1, 0, 0),
@@ -167,6 +196,17 @@ LABELLED = [
     (28, 0.0, 30, 0.0, 33, 0.0, 0, 0, 1), (9, 0.0, 50, 0.0, 64, 0.0, 0, 0, 1), (3, 0.0, 70, 0.0, 42, 0.0, 0, 0, 1),
     (20, 0.1, 80, 0.0, 90, 0.0, 0, 0, 1), (18, 0.0, 16, 0.0, 21, 0.0, 0, 0, 1), (35, 0.2, 20, 0.0, 4, 1.0, 0, 0, 1),
     (75, 0.0, 5, 1.0, 8, 0.0, 0, 0, 1), (6, 0.0, 35, 0.0, 48, 0.0, 0, 0, 1), (26, 0.0, 60, 0.0, 3, 0.5, 0, 0, 1),
+    # Inside a form or widget, which may hold a search box or the whole page.
+    (60, 0.0, 5, 0.0, 70, 0.0, 0.5, 0, 1), (45, 0.05, 60, 0.0, 50, 0.0, 0.5, 0, 1), (110, 0.0, 3, 1.0, 2, 1.0, 0.5, 0, 1),
+    (6, 0.0, 50, 0.0, 65, 0.0, 0.5, 0, 1), (30, 0.0, 40, 0.0, 4, 1.0, 0.5, 0, 1), (150, 0.0, 0, 0.0, 0, 0.0, 0.5, 0, 1),
+    (2, 0.0, 1, 1.0, 3, 1.0, 0.5, 0, 0), (4, 0.0, 3, 0.0, 2, 0.0, 0.5, 0, 0), (1, 1.0, 2, 1.0, 1, 1.0, 0.5, 0, 0),
+    (7, 0.9, 60, 0.0, 5, 1.0, 0.5, 0, 0), (30, 0.9, 5, 1.0, 25, 0.8, 0.5, 0, 0), (12, 0.0, 4, 0.0, 1, 0.0, 0.5, 0, 0),
+    # An article inside furniture, or a widget inside an article.
+    (60, 0.0, 5, 0.0, 70, 0.0, 0.5, 1, 1), (90, 0.02, 60, 0.0, 6, 0.0, 0.5, 1, 1), (45, 0.1, 4, 1.0, 3, 1.0, 0.5, 1, 1),
+    (5, 0.0, 0, 0.0, 60, 0.0, 0.5, 1, 1), (4, 0.0, 2, 1.0, 80, 0.0, 0.5, 1, 1), (6, 0.0, 70, 0.0, 45, 0.0, 0.5, 1, 1),
+    (6, 1.0, 2, 0.0, 18, 0.0, 0.5, 1, 0), (18, 0.0, 6, 1.0, 7, 1.0, 0.5, 1, 0), (2, 0.0, 3, 0.0, 1, 0.0, 0.5, 1, 0),
+    (5, 1.0, 16, 0.0, 20, 0.0, 0.5, 1, 0), (15, 0.0, 5, 1.0, 3, 0.0, 0.5, 1, 0), (3, 1.0, 50, 0.0, 4, 1.0, 0.5, 1, 0),
+    (9, 0.0, 2, 0.0, 0, 0.0, 0.5, 1, 0), (10, 0.0, 40, 0.0, 0, 0.0, 0.5, 1, 0), (7, 0.0, 12, 0.0, 3, 0.0, 0.5, 1, 0),
 ]
 
 
