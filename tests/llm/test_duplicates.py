@@ -125,6 +125,35 @@ def test_lines_one_word_apart_go_but_for_the_earliest(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == want
 
 
+def test_long_lines_may_differ_in_more_words(spark):
+    draw = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(300)]
+    base = [draw.choices(vocabulary, k=draw.randint(30, 130)) for _ in range(8)]
+    docs = []
+    for doc_id in range(120):
+        words = list(draw.choice(base))
+        for _ in range(draw.randint(0, 9)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randint(0, 1)] = [draw.choice(vocabulary)] * draw.randint(0, 1)
+        docs.append((doc_id, " ".join(words)))
+    seen, want = [], set()
+    for doc_id, text in docs:
+        words = text.split()
+        if not any(distance(words, s) <= max(1, min(len(words), len(s)) // 20) for s in seen):
+            want.add(doc_id)
+        seen.append(words)
+    got = lines.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r["doc_id"] for r in got.collect() if r["text"]} == want
+
+
+@pytest.mark.parametrize("most", [0, 1, 3])
+def test_bounded_edits_by_the_whole_table(most):
+    draw = random.Random(13)
+    for _ in range(2000):
+        a, b = ([draw.choice([b"a", b"b", b"c"]) for _ in range(draw.randint(0, 7))] for _ in range(2))
+        assert lines.within_edits(a, b, most) == (distance(a, b) <= most)
+
+
 def test_lines_of_odd_documents(odd_docs, no_docs):
     got = lines.drop_repeated_lines(odd_docs)
     assert got.columns == [*odd_docs.columns, "n_lines", "n_dropped"]

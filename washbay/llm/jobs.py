@@ -120,5 +120,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without lines that repeat an earlier line or are one word away from it."""
+    """All documents without lines that repeat an earlier line or are a few words away from it."""
     return lines.drop_repeated_lines(load(spark, folder, "documents"))

@@ -1,4 +1,6 @@
-"""De-duplication of lines that are equal or one word apart, across all documents.
+"""De-duplication of lines that are equal or a few words apart, across all documents.
+
+Long lines may differ in more words than short ones: one, or one in ``WORDS_PER_EDIT``.
 
 Two lines one word apart become equal when the right word is deleted from each, or from the longer one.
 So every line emits a hashed key for each of its deletions, and lines that share a key are
@@ -6,6 +8,10 @@ candidates whose edit distance is then verified. Emitting that for every line wo
 the table by the length of its lines. But one edit leaves either the first or the last half of a line
 as it was, so only lines that share a half with another line emit their deletions; no pair
 is lost by that. Equal lines are met first by a digest of the whole line. The earliest line stays.
+
+Lines that may differ in more words are met by their runs of ``RUN`` words. An edit changes ``RUN`` of them at
+most, so under any common order of all runs, the first that two near lines share is among the
+first ``RUN`` times the edits, and one, of each. Frequent runs come last in that order.
 """
 
 from __future__ import annotations
@@ -14,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
@@ -24,6 +30,10 @@ from washbay.storage import RunFolder
 #: Odd factor of the polynomial hash over a line's words, and its inverse modulo 2^64.
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
+#: Words of a line for each that may differ, and words in a run.
+WORDS_PER_EDIT, RUN = 20, 4
+#: One document in so many tells which runs are frequent, and a run is from so many of its lines on.
+SAMPLED, FREQUENT = 16, 8
 
 
 def _signed(value: int) -> int:
@@ -62,12 +72,80 @@ def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
     return a[same + (len(a) >= len(b)) :] == b[same + (len(b) >= len(a)) :]
 
 
+def allowed_edits(n_words: int) -> int:
+    """How many words may differ between a line of ``n_words`` words and a longer one."""
+    return max(1, n_words // WORDS_PER_EDIT)
+
+
+def within_edits(a: list[bytes], b: list[bytes], most: int) -> bool:
+    """Whether at most ``most`` inserted, deleted or replaced words make ``a`` equal ``b``."""
+    if abs(len(a) - len(b)) > most:
+        return False
+    reach: dict[int, int] = {}  # by diagonal: words of ``a`` that are matched with the edits so far
+    for edits in range(most + 1):
+        now = {}
+        for shift in range(-edits, edits + 1):
+            at = max(reach.get(shift, -1) + 1, reach.get(shift - 1, -1), reach.get(shift + 1, -1) + 1) if edits else 0
+            at = min(at, len(a), len(b) - shift)
+            if at < 0 or at + shift < 0:
+                continue
+            while at < len(a) and at + shift < len(b) and a[at] == b[at + shift]:
+                at += 1
+            now[shift] = at
+        if now.get(len(b) - len(a)) == len(a):
+            return True
+        reach = now
+    return False
+
+
+def word_runs(words: list[bytes]) -> np.ndarray:
+    """Distinct hashes of a line's runs of ``RUN`` words, in ascending order."""
+    codes = np.array([xxh64_intdigest(w, 1) for w in words], np.uint64)
+    runs = np.zeros(max(0, len(codes) - RUN + 1), np.uint64)
+    for i in range(RUN):
+        runs = (runs ^ codes[i : i + len(runs)]) * np.uint64(_FACTOR)
+        runs ^= runs >> np.uint64(32)
+    return np.unique(runs)
+
+
+def _frequent_runs(docs: DataFrame) -> np.ndarray:
+    """A table by the first 20 bits of a run's hash: whether such runs are frequent in a sample of the documents.
+
+    It only sets the order of runs, so any table gives the same result, at another cost.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            lines = {line for text in rows.column("text").to_pylist() for line in (text or "").split("\n")}
+            words = [w for w in (line.encode().split() for line in lines) if allowed_edits(len(w)) > 1]
+            runs, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(word_runs, words)]), return_counts=True)
+            yield pa.record_batch([pa.array(runs.view(np.int64)), pa.array(counts)], names=["run", "n"])
+
+    some = docs.where(F.pmod("key", F.lit(SAMPLED)) == 0).select("text").mapInArrow(run, "run long, n long")
+    often = some.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
+    slots = often.select(F.shiftrightunsigned("run", 44).alias("slot")).distinct().toPandas()["slot"]  # 2^20 at most
+    table = np.zeros(2**20, bool)
+    table[slots.to_numpy(np.int64)] = True
+    return table
+
+
+def first_runs(words: list[bytes], frequent: np.ndarray) -> np.ndarray:
+    """The runs of which a near line shares one at least; none if a single word may differ."""
+    edits = allowed_edits(len(words))
+    if edits == 1:
+        return np.zeros(0, np.int64)
+    runs = word_runs(words)
+    late = frequent[runs >> np.uint64(44)]
+    return np.concatenate([runs[~late], runs[late]])[: RUN * edits + 1].view(np.int64)
+
+
 def _lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
-    """Every line that takes part: its digest, place, and half keys if it is long enough for near matches."""
+    """Every line that takes part: its digest, place, and half keys and first runs if it is long enough for near matches."""
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_runs(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            doc, number, digest, halves = [], [], [], []
+            doc, number, digest, halves, runs = [], [], [], [], []
             for i, text in enumerate(rows.column("text").to_pylist()):
                 for j, line in enumerate((text or "").split("\n")):
                     if len(line.strip()) >= min_chars:
@@ -77,6 +155,7 @@ def _lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
                         number.append(j)
                         digest.append(xxh3_128_digest(data))
                         halves.append(half_keys(words) if len(words) >= min_words else [])
+                        runs.append(first_runs(words, frequent.value) if len(words) >= min_words else None)
             at = pa.array(doc, pa.int64())
             columns = [
                 rows.column("doc_id").take(at),
@@ -84,10 +163,11 @@ def _lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
                 pa.array(number, pa.int32()),
                 pa.array(digest, pa.binary()),
                 pa.array(halves, pa.list_(pa.int64())),
+                pa.array(runs, pa.list_(pa.int64())),
             ]
-            yield pa.record_batch(columns, names=["doc_id", "key", "line", "digest", "halves"])
+            yield pa.record_batch(columns, names=["doc_id", "key", "line", "digest", "halves", "runs"])
 
-    return docs.mapInArrow(run, "doc_id long, key long, line int, digest binary, halves array<long>")
+    return docs.mapInArrow(run, "doc_id long, key long, line int, digest binary, halves array<long>, runs array<long>")
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -146,12 +226,45 @@ def _near_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataF
     return both.select("id", "text", "earlier_text").mapInArrow(verify, "digest binary").distinct()
 
 
+def _far_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataFrame:
+    """Digests of distinct ``lines`` (digest, place, runs) that are more than one word, but no more than allowed, from an earlier one."""
+    group = Window.partitionBy("run")
+    ranked = lines.select("place", F.explode("runs").alias("run")).withColumns(
+        {"rank": F.row_number().over(group.orderBy("place")), "next": F.lead("run").over(group.orderBy("place"))}
+    )
+    shared = folder.write(ranked.where("rank > 1 OR next IS NOT NULL").drop("next"), "shared-runs")
+    met = shared.select("place").distinct().groupBy("place.key").agg(F.collect_list("place").alias("places"))
+    found = docs.select("key", "text").dropDuplicates(["key"]).join(met, "key").select("text", F.explode("places").alias("place"))
+    text = folder.write(found.select("place", F.element_at(F.split("text", "\n"), F.col("place.line") + 1).alias("text")), "run-texts")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for a, b in zip(batch.column("text").to_pylist(), batch.column("earlier_text").to_pylist()):
+                a, b = a.encode().split(), b.encode().split()
+                near.append(within_edits(a, b, allowed_edits(min(len(a), len(b)))))
+            yield pa.record_batch([batch.column("place").filter(pa.array(near, pa.bool_()))], names=["place"])
+
+    # Most lines are near one of the first that share a run with them, so only the others meet the later ones.
+    open_lines, low, high, repeats = shared.where("rank > 1"), 1, 2, None
+    while open_lines.where(F.col("rank") > low).limit(1).count():
+        earlier = shared.where(F.col("rank").between(low, high - 1)).select("run", F.col("place").alias("earlier"), F.col("rank").alias("before"))
+        pairs = open_lines.join(earlier, "run").where("before < rank").select("place", "earlier").distinct()
+        both = pairs.join(text, "place").join(text.select(F.col("place").alias("earlier"), F.col("text").alias("earlier_text")), "earlier")
+        near = folder.write(both.select("place", "text", "earlier_text").mapInArrow(verify, "place struct<doc_id: long, key: long, line: int>").distinct(), f"near-{low}")
+        repeats = near if repeats is None else repeats.union(near)
+        open_lines = folder.write(open_lines.where(F.col("rank") > high).join(near, "place", "left_anti"), f"open-{high}")
+        low, high = high, high * 4
+    return lines.select("digest", "place").join(repeats, "place").select("digest") if repeats is not None else lines.select("digest").limit(0)
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 5, min_words: int = 8) -> DataFrame:
     """``docs`` (doc_id, text and any others) without lines that repeat an earlier one, plus n_lines and n_dropped.
 
     Lines are split at line breaks. The earliest is the one of the smallest doc_id (NULL last), then of the smallest line
     number. Lines of fewer than ``min_chars`` characters, blank ones among them, always stay: they are structure. Lines of
-    at least ``min_words`` words are also dropped if an earlier line is one inserted, deleted or replaced word away.
+    at least ``min_words`` words are also dropped if an earlier line is one inserted, deleted or replaced word away, or one
+    for every ``WORDS_PER_EDIT`` words of the shorter line.
     Words lie between ASCII white space, and differences in white space alone count as no edit.
 
     Rows that repeat both doc_id and text are one document and are treated alike. NULL and empty texts stay as they are, and an empty table
@@ -160,11 +273,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 5, min_words: int = 8)
     folder = RunFolder(docs.sparkSession, "lines")
     keyed = plain_columns(docs, doc_id="doc_id", text="text").withColumn("key", row_key("doc_id", "text"))
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "key", "line")
-    every = _lines(keyed, min_chars, min_words).select("digest", place.alias("place"), "halves")
-    firsts = every.groupBy("digest").agg(F.min(F.struct("place", "halves")).alias("first")).select("digest", "first.*")
+    every = _lines(keyed, min_chars, min_words).select("digest", place.alias("place"), "halves", "runs")
+    firsts = every.groupBy("digest").agg(F.min(F.struct("place", "halves", "runs")).alias("first")).select("digest", "first.*")
     firsts = folder.write(firsts, "distinct")
-    near = _near_repeats(firsts.where(F.size("halves") > 0), keyed, folder)
-    staying = firsts.select("digest", "place").join(near, "digest", "left_anti")
+    near = _near_repeats(firsts.where(F.size("halves") > 0).drop("runs"), keyed, folder)
+    far = _far_repeats(firsts.where(F.size("runs") > 0), keyed, folder)
+    staying = firsts.select("digest", "place").join(near.union(far), "digest", "left_anti")
     kept = staying.groupBy(F.col("place.key").alias("__key")).agg(F.collect_list("place.line").alias("__kept"))
     added = {"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}
     shape = docs.limit(0).withColumns(added).schema
