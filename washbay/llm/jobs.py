@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washbay.jobs.tables import load
-from washbay.llm import chat, chunks, html, language, lines, mixing, packing, search, simhash, toxicity
+from washbay.llm import chat, chunks, html, language, lines, mixing, packing, resampling, search, simhash, toxicity
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -122,3 +122,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without lines that repeat an earlier line or are a few words away from it."""
     return lines.drop_repeated_lines(load(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn for reading like the benchmark texts."""
+    docs, target = load(spark, folder, "documents"), load(spark, folder, "benchmark")
+    return resampling.resample(docs, target, lambda n: 10 * n // 100, longest=1, buckets=10_000, min_words=20, seed=2024)
