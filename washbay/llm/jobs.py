@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washbay.jobs.tables import load
-from washbay.llm import chat, chunks, html, language, lines, mixing, packing, resampling, search, simhash, toxicity
+from washbay.llm import chat, chunks, html, language, lines, mixing, packing, resampling, search, simhash, stretches, toxicity
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -128,3 +128,21 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A tenth of the documents of 20 words or more, drawn for reading like the benchmark texts."""
     docs, target = load(spark, folder, "documents"), load(spark, folder, "benchmark")
     return resampling.resample(docs, target, lambda n: 10 * n // 100, longest=1, buckets=10_000, min_words=20, seed=2024)
+
+
+def stretch_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in each of ``docs`` (doc_id, text), and digests of all its runs and of the text without them."""
+    found = stretches.repeated_stretches(docs, min_length=6, min_periods=4)
+    # Greatest length, then smallest start, then smallest period.
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run.length, (-run.start).alias("before"), (-run.period).alias("short"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.withColumn("top", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("top.before")).alias("start"),
+        F.col("top.length").alias("length"),
+        (-F.col("top.short")).alias("period"),
+        F.expr("1000 * top.length div -top.short").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
