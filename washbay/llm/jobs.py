@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washbay.jobs.tables import load
-from washbay.llm import chat, chunks, html, language, lines, mixing, packing, resampling, search, simhash, stretches, toxicity
+from washbay.llm import chat, chunks, html, jaccard, language, lines, mixing, packing, resampling, search, simhash, stretches, toxicity
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -146,3 +146,8 @@ def stretch_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return jaccard.similar_documents(load(spark, folder, "documents"), words=5, percent=80)
