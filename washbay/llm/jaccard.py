@@ -32,8 +32,8 @@ SAMPLED = 16
 SIGNATURE = 1024
 #: Members of a shingle that meet all later ones in the next step, as a multiple of those before.
 STEP = 16
-#: Documents whose ids may be broadcast (8 bytes each); more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
+#: Documents whose ids and digests may be broadcast (24 bytes each); more are joined by a shuffle.
+BROADCAST_IDS = 500_000
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -152,9 +152,9 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             data = [shingle_set(text.as_py(), words).tobytes() for text in rows.column("text").cast(pa.binary())]
             yield pa.record_batch([pa.array([xxh3_128_digest(d) for d in data], pa.binary()), pa.array(data, pa.binary())], names=["digest", "shingles"])
 
-    ids = wanted.select(F.coalesce("doc_id", F.lit(-1)).alias("id")).distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    ids = wanted.select(F.coalesce("doc_id", F.lit(-1)).alias("id"))
     texts = docs.join(ids, F.coalesce("doc_id", F.lit(-1)) == F.col("id"), "left_semi").select("text")
     return texts.mapInArrow(run, "digest binary, shingles binary").join(wanted, "digest").select("row", "shingles")
 
