@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from washbay.functions.columns import select_by_type
 from washbay.jobs.tables import load
-from washbay.operators import correlation, dates, dedup, history, impute, profile, recommend, recover, scale, text
+from washbay.operators import correlation, dates, dedup, history, impute, profile, ranks, recommend, recover, scale, text
 from washbay.plans.advise import clean_as_advised, plan_rows
 from washbay.plans.steps import Step, plan_to_json, run_plan
 from washbay.storage import RunFolder
@@ -243,3 +243,8 @@ def catalogue_recovered_numbers(spark: SparkSession, folder: str) -> DataFrame:
     found = recover.numeric_text_columns(df)
     RunFolder(spark, "recovered_numbers").write(recover.unconverted_values(df, found, "movie_id"), "unconverted")
     return recover.to_numbers(df, found)
+
+
+def catalogue_rank_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue with its heavy-tailed columns scaled by rank, appended."""
+    return ranks.scale_by_rank(movies(spark, folder), ["gross", "budget", "num_voted_users", "cast_total_likes"])

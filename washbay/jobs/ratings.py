@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from washbay.functions.columns import col
 from washbay.functions.dates import SATURDAY_SUNDAY, day_difference, extract_part
 from washbay.jobs.tables import load
-from washbay.operators import dates, dedup, drift, history, impute, profile, recommend, scale, sketches, text, validate
+from washbay.operators import dates, dedup, drift, history, impute, profile, recommend, rolling, scale, sketches, text, validate
 from washbay.operators.impute import load_imputation, plan_json
 from washbay.storage import RunFolder
 from pyspark.sql import types as T
@@ -240,3 +240,35 @@ def ratings_with_known_film(spark: SparkSession, folder: str) -> DataFrame:
     """Each rating event with the film's catalogue record as it stood when the rating was made."""
     events = dedup.drop_repeated_events(ratings(spark, folder), "rating_id")
     return history.attach_as_known(events, load(spark, folder, "movies"), "movie_id", "rated_at", "loaded_at")
+
+
+def ratings_rolling_profile(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    """Profile of the ratings of every day and the 27 before it, merged from stored profiles of single days."""
+    distinct = {"users": "user_id", "films": "movie_id"}
+    daily = rolling.daily_profiles(load(spark, folder, "ratings"), "rated_at", "rating", distinct)
+    stored = RunFolder(spark, "daily_rating_profiles").write(daily, "profiles")
+    merged = rolling.rolling_profiles(stored, days, list(distinct))
+    count = lambda name: F.coalesce(F.hll_sketch_estimate(name).cast("double"), F.lit(0.0))
+    return merged.select(
+        F.col("window_end").alias("day"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        F.coalesce(F.col("row_count") - F.col("present"), F.lit(0)).alias("missing_ratings"),
+        F.col("low").alias("min_rating"),
+        F.col("high").alias("max_rating"),
+        rolling.quantile("quantiles", "present", 0.5).alias("median_rating"),
+        count("users").alias("active_users"),
+        count("films").alias("rated_films"),
+    )
+
+
+def ratings_with_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating event with the number and mean of the valid ratings of its user and its film that were known when it was made."""
+    events = dedup.drop_repeated_events(load(spark, folder, "ratings"), "rating_id")
+    events = RunFolder(spark, "rating_history").write(events, "events")
+    valid = events.where(validate.valid_rating(F.col("rating"))).select("user_id", "movie_id", "received_at", "rating")
+    out = events.select("rating_id", "movie_id", "user_id", "rating", "rated_at")
+    for key, name in (("user_id", "user"), ("movie_id", "film")):
+        known = history.totals_as_known(out.select("rating_id", key, "rated_at"), valid, key, "rated_at", "received_at", "rating")
+        known = known.select("rating_id", F.col("n").alias(f"{name}_count"), (F.col("total") / F.col("n")).alias(f"{name}_mean"))
+        out = out.join(known, "rating_id", "left").withColumn(f"{name}_count", F.coalesce(f"{name}_count", F.lit(0)))
+    return out

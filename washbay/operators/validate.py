@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from washbay.operators.lookup import flag_known
@@ -10,6 +10,12 @@ from washbay.operators.lookup import flag_known
 REASONS = ("missing_movie", "unknown_movie", "bad_rating", "watched_after_rating")
 
 
+def valid_rating(rating: Column, lowest: float = 0.5, highest: float = 10.0, step: float = 0.5) -> Column:
+    """Whether a rating is present and on the ``step`` grid within ``lowest..highest``."""
+    on_grid = (rating / F.lit(step)) == F.floor(rating / F.lit(step))
+    return F.coalesce(~F.isnan(rating) & rating.between(lowest, highest) & on_grid, F.lit(False))
+
+
 def rating_checks(
     ratings: DataFrame,
     movies: DataFrame,
@@ -24,13 +30,10 @@ def rating_checks(
     watched after the calendar date of the rating.
     """
     flagged = flag_known(ratings, movies, "movie_id", "__film_known")
-    r = F.col("rating")
-    on_grid = (r / F.lit(step)) == F.floor(r / F.lit(step))
-    bad_rating = r.isNull() | F.isnan(r) | (r < F.lit(lowest)) | (r > F.lit(highest)) | ~on_grid
     reason = (
         F.when(F.col("movie_id").isNull(), F.lit("missing_movie"))
         .when(~F.col("__film_known"), F.lit("unknown_movie"))
-        .when(bad_rating, F.lit("bad_rating"))
+        .when(~valid_rating(F.col("rating"), lowest, highest, step), F.lit("bad_rating"))
         .when(F.col("watched_on") > F.to_date(F.col("rated_at")), F.lit("watched_after_rating"))
     )
     return flagged.withColumn("reason", reason).drop("__film_known")
