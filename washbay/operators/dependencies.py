@@ -2,22 +2,22 @@
 
 The search goes up the lattice of column sets: single determinants first, then pairs. Three things keep it small. A determinant whose values hardly
 repeat can't reach the rows that a rule needs per value, nor can any larger one with it. Pairs aren't asked what one of their columns answers alone. And a
-pair that breaks its rule far too often in a few thousand rows isn't counted in all. What is left is counted exactly, in one job for each level.
+rule that a few thousand rows break far too often isn't counted in all. What is left is counted exactly, in one job for each level.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from itertools import combinations
 from math import sqrt
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from washbay.functions.columns import col, is_missing
 
-#: Rows of the sample, and by how many standard deviations a pair must break its rule there to be left out.
+#: Rows of the sample, and by how many standard deviations they must break a rule to rule it out.
 SAMPLE, DEVIATIONS = 5_000, 8
 Rule = tuple[tuple[int, ...], int]
 
@@ -57,15 +57,19 @@ def _repeats(codes: DataFrame, sets: list[tuple[int, ...]], least: int) -> dict[
     return dict.fromkeys(sets, (0, 0)) | {sets[r[0]]: (r[1], r[2]) for r in often}
 
 
-def _broken(sample: list[list[int | None]], rule: Rule, limit: float) -> bool:
-    """Whether the sample breaks a rule so often that all rows can't keep it."""
+def _broken(sample: np.ndarray, rule: Rule, limit: float) -> bool:
+    """Whether the sample (small codes, -1 if missing) breaks a rule so often that all rows can't keep it."""
     columns, y = rule
-    rows = [(tuple(row[c] for c in columns), row[y]) for row in sample if row[y] is not None and all(row[c] is not None for c in columns)]
-    most: dict[tuple, int] = {}
-    for (x, _), n in Counter(rows).items():
-        most[x] = max(most.get(x, 0), n)
+    rows = sample[(sample[:, [*columns, y]] >= 0).all(1)]
+    x, size = np.zeros(len(rows), np.int64), len(sample) + 1
+    for c in columns:
+        x = x * size + rows[:, c]
+    x = np.unique(x, return_inverse=True)[1]
+    pairs, counts = np.unique(x * size + rows[:, y], return_counts=True)
+    most = np.zeros(len(rows) + 1, np.int64)
+    np.maximum.at(most, pairs // size, counts)
     expected = len(rows) * limit
-    return len(rows) - sum(most.values()) > expected + DEVIATIONS * sqrt(expected) + DEVIATIONS
+    return len(rows) - most.sum() > expected + DEVIATIONS * sqrt(expected) + DEVIATIONS
 
 
 def find_dependencies(df: DataFrame, max_violations: float = 0.05, rows_per_value: int = 5) -> list[tuple[list[str], str, int, float]]:
@@ -96,13 +100,17 @@ def find_dependencies(df: DataFrame, max_violations: float = 0.05, rows_per_valu
             }
 
         columns = range(len(fields))
+        drawn = [r["codes"] for r in codes.sample(min(1.0, SAMPLE / max(1, n_rows)), seed=1).collect()]
+        sample = np.empty((len(drawn), len(fields)), np.int64)
+        for c in columns:
+            numbers = {None: -1}
+            sample[:, c] = [numbers.setdefault(row[c], len(numbers)) for row in drawn]
         repeats = _repeats(codes, [(c,) for c in columns], rows_per_value) if n_rows else {}
         singles = [((x,), y) for x in columns for y in columns if x != y and n_rows]
-        found = holding([r for r in singles if may_repeat(r, r[0])])
+        found = holding([r for r in singles if may_repeat(r, r[0]) and not _broken(sample, r, max_violations)])
         pairs = [(x, y) for x in combinations(columns, 2) for y in columns if y not in x and n_rows]
         pairs = [r for r in pairs if not any(((c,), r[1]) in found for c in r[0]) and all(may_repeat(r, (c,)) for c in r[0])]
         repeats |= _repeats(codes, sorted({r[0] for r in pairs}), rows_per_value)
-        sample = [r["codes"] for r in codes.sample(min(1.0, SAMPLE / max(1, n_rows)), seed=1).collect()]
         found |= holding([r for r in pairs if may_repeat(r, r[0]) and not _broken(sample, r, max_violations)])
     finally:
         codes.unpersist()
