@@ -31,7 +31,9 @@ from washbay.storage import RunFolder
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
 #: Words of a line for each that may differ, and words in a run.
-WORDS_PER_EDIT, RUN = 20, 4
+WORDS_PER_EDIT, RUN = 20, 3
+#: Bytes of text whose lines are keyed at a time.
+KEYED_BYTES = 2_000_000
 #: One document in so many tells which runs are frequent, and a run is from so many of its lines on.
 SAMPLED, FREQUENT = 16, 8
 
@@ -144,7 +146,7 @@ def _lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_runs(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, limit=KEYED_BYTES):
             doc, number, digest, halves, runs = [], [], [], [], []
             for i, text in enumerate(rows.column("text").to_pylist()):
                 for j, line in enumerate((text or "").split("\n")):
@@ -154,8 +156,9 @@ def _lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
                         doc.append(i)
                         number.append(j)
                         digest.append(xxh3_128_digest(data))
-                        halves.append(half_keys(words) if len(words) >= min_words else [])
-                        runs.append(first_runs(words, frequent.value) if len(words) >= min_words else None)
+                        # A line of the shortest that may differ in two words still meets shorter ones by a half.
+                        halves.append(half_keys(words) if min_words <= len(words) <= 2 * WORDS_PER_EDIT else [])
+                        runs.append(first_runs(words, frequent.value) if len(words) >= min_words else [])
             at = pa.array(doc, pa.int64())
             columns = [
                 rows.column("doc_id").take(at),
@@ -197,16 +200,32 @@ def _variants(lines: DataFrame) -> DataFrame:
     return lines.mapInArrow(run, "variant long, whole boolean, place struct<doc_id: long, key: long, line: int>")
 
 
-def _near_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataFrame:
-    """Digests of distinct ``lines`` that are one word away from an earlier one."""
-    halves = lines.select("digest", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1").select("half")
-    side = F.collect_set(F.col("half").bitwiseAND(F.lit(1)).cast("int"))
-    maybe = lines.drop("halves").join(halves.join(shared, "half", "left_semi").groupBy("digest").agg(side.alias("halves")), "digest")
-    wanted = maybe.groupBy("place.key").agg(F.collect_list(F.struct("digest", "place", "halves")).alias("wanted"))
-    found = docs.select("key", "text").dropDuplicates(["key"]).join(wanted, "key").select("text", F.explode("wanted").alias("w"))
-    line = F.element_at(F.split("text", "\n"), F.col("w.place.line") + 1)
-    candidates = folder.write(found.select(F.col("w.digest").alias("id"), F.col("w.place").alias("place"), F.col("w.halves").alias("halves"), line.alias("text")), "candidates")
+def _with_shared(lines: DataFrame, keys: str) -> DataFrame:
+    """(id, key) for each of a line's ``keys`` that another line has too."""
+    every = lines.select("id", F.explode(keys).alias("key"))
+    return every.join(every.groupBy("key").count().where("count > 1").select("key"), "key")
+
+
+def _texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, text) of ``lines`` (id, place): each document is read and split once, however many of its lines are asked for."""
+    wanted = lines.groupBy(F.col("place.key").alias("key")).agg(F.collect_list(F.struct("place.line", "id")).alias("wanted"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, limit=KEYED_BYTES):
+            ids, texts = [], []
+            for text, some in zip(rows.column("text").to_pylist(), rows.column("wanted").to_pylist()):
+                split = (text or "").split("\n")
+                ids += [one["id"] for one in some]
+                texts += [split[one["line"]] for one in some]
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(texts, pa.string())], names=["id", "text"])
+
+    found = docs.select("key", "text").join(wanted, "key").select("text", "wanted").mapInArrow(pick, "id long, text string")
+    return found.dropDuplicates(["id"])  # rows may repeat
+
+
+def _near_repeats(sided: DataFrame, text: DataFrame, folder: RunFolder) -> DataFrame:
+    """Ids of lines that are one word away from an earlier one. ``sided``: (id, halves), the halves that another line shares; ``text``: (id, place, text)."""
+    candidates = text.join(sided, "id")
     variants = folder.write(_variants(candidates), "variants")
     # A key's earliest line, and the line that is the key itself, are partners enough for all others with it.
     partners = variants.groupBy("variant").agg(
@@ -214,28 +233,25 @@ def _near_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataF
     )
     met = variants.join(partners.where("n > 1"), "variant").select("place", F.explode(F.array("first", "own")).alias("earlier"))
     pairs = met.where(F.col("earlier") < F.col("place")).distinct()
-    text = candidates.select("id", "place", "text")
     both = pairs.join(text, "place").join(text.select(F.col("place").alias("earlier"), F.col("text").alias("earlier_text")), "earlier")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = zip(batch.column("text").to_pylist(), batch.column("earlier_text").to_pylist())
             near = pa.array([within_one_edit(a.encode().split(), b.encode().split()) for a, b in texts], pa.bool_())
-            yield pa.record_batch([batch.column("id").filter(near)], names=["digest"])
+            yield pa.record_batch([batch.column("id").filter(near)], names=["id"])
 
-    return both.select("id", "text", "earlier_text").mapInArrow(verify, "digest binary").distinct()
+    return both.select("id", "text", "earlier_text").mapInArrow(verify, "id long").distinct()
 
 
-def _far_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataFrame:
-    """Digests of distinct ``lines`` (digest, place, runs) that are more than one word, but no more than allowed, from an earlier one."""
-    group = Window.partitionBy("run")
-    ranked = lines.select("place", F.explode("runs").alias("run")).withColumns(
-        {"rank": F.row_number().over(group.orderBy("place")), "next": F.lead("run").over(group.orderBy("place"))}
-    )
-    shared = folder.write(ranked.where("rank > 1 OR next IS NOT NULL").drop("next"), "shared-runs")
-    met = shared.select("place").distinct().groupBy("place.key").agg(F.collect_list("place").alias("places"))
-    found = docs.select("key", "text").dropDuplicates(["key"]).join(met, "key").select("text", F.explode("places").alias("place"))
-    text = folder.write(found.select("place", F.element_at(F.split("text", "\n"), F.col("place.line") + 1).alias("text")), "run-texts")
+def _far_repeats(shared: DataFrame, text: DataFrame, folder: RunFolder) -> DataFrame:
+    """Ids of long lines that are as many words as allowed, or fewer, from an earlier one.
+
+    ``shared``: (id, key) for each run that several lines have; ``text``: (id, place, text).
+    """
+    order = Window.partitionBy("key").orderBy("place")
+    open_lines = folder.write(shared.join(text.select("id", "place"), "id").withColumn("rank", F.row_number().over(order)), "ranked")
+    ranked, low, high, repeats = open_lines, 1, 2, text.select("id").limit(0)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,19 +259,18 @@ def _far_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataFr
             for a, b in zip(batch.column("text").to_pylist(), batch.column("earlier_text").to_pylist()):
                 a, b = a.encode().split(), b.encode().split()
                 near.append(within_edits(a, b, allowed_edits(min(len(a), len(b)))))
-            yield pa.record_batch([batch.column("place").filter(pa.array(near, pa.bool_()))], names=["place"])
+            yield pa.record_batch([batch.column("id").filter(pa.array(near, pa.bool_()))], names=["id"])
 
     # Most lines are near one of the first that share a run with them, so only the others meet the later ones.
-    open_lines, low, high, repeats = shared.where("rank > 1"), 1, 2, None
-    while open_lines.where(F.col("rank") > low).limit(1).count():
-        earlier = shared.where(F.col("rank").between(low, high - 1)).select("run", F.col("place").alias("earlier"), F.col("rank").alias("before"))
-        pairs = open_lines.join(earlier, "run").where("before < rank").select("place", "earlier").distinct()
-        both = pairs.join(text, "place").join(text.select(F.col("place").alias("earlier"), F.col("text").alias("earlier_text")), "earlier")
-        near = folder.write(both.select("place", "text", "earlier_text").mapInArrow(verify, "place struct<doc_id: long, key: long, line: int>").distinct(), f"near-{low}")
-        repeats = near if repeats is None else repeats.union(near)
-        open_lines = folder.write(open_lines.where(F.col("rank") > high).join(near, "place", "left_anti"), f"open-{high}")
+    while not (asking := open_lines.where(F.col("rank") > low)).isEmpty():
+        earlier = ranked.where(F.col("rank").between(low, high - 1)).select("key", F.col("id").alias("earlier"), F.col("rank").alias("before"))
+        pairs = asking.join(earlier, "key").where("before < rank").select("id", "earlier").distinct()
+        both = pairs.join(text.select("id", "text"), "id").join(text.select(F.col("id").alias("earlier"), F.col("text").alias("earlier_text")), "earlier")
+        near = folder.write(both.select("id", "text", "earlier_text").mapInArrow(verify, "id long").distinct(), f"near-{low}")
+        repeats = repeats.union(near)
+        open_lines = folder.write(asking.where(F.col("rank") > high).join(near, "id", "left_anti"), f"open-{high}")
         low, high = high, high * 4
-    return lines.select("digest", "place").join(repeats, "place").select("digest") if repeats is not None else lines.select("digest").limit(0)
+    return repeats
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 5, min_words: int = 8) -> DataFrame:
@@ -275,10 +290,16 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 5, min_words: int = 8)
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "key", "line")
     every = _lines(keyed, min_chars, min_words).select("digest", place.alias("place"), "halves", "runs")
     firsts = every.groupBy("digest").agg(F.min(F.struct("place", "halves", "runs")).alias("first")).select("digest", "first.*")
-    firsts = folder.write(firsts, "distinct")
-    near = _near_repeats(firsts.where(F.size("halves") > 0).drop("runs"), keyed, folder)
-    far = _far_repeats(firsts.where(F.size("runs") > 0), keyed, folder)
-    staying = firsts.select("digest", "place").join(near.union(far), "digest", "left_anti")
+    # Numbered once and written, so that every later read sees the same ids.
+    firsts = folder.write(firsts.withColumn("id", F.monotonically_increasing_id()), "distinct")
+    side = F.collect_set(F.col("key").bitwiseAND(F.lit(1)).cast("int"))
+    sided = folder.write(_with_shared(firsts, "halves").groupBy("id").agg(side.alias("halves")), "shared-halves")
+    shared = folder.write(_with_shared(firsts, "runs"), "shared-runs")
+    places = firsts.select("id", "place")
+    candidates = places.join(sided.select("id").union(shared.select("id")).distinct(), "id")
+    text = folder.write(candidates.join(_texts(candidates, keyed), "id"), "candidates")
+    near, far = _near_repeats(sided, text, folder), _far_repeats(shared, text, folder)
+    staying = places.join(near.union(far), "id", "left_anti")
     kept = staying.groupBy(F.col("place.key").alias("__key")).agg(F.collect_list("place.line").alias("__kept"))
     added = {"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}
     shape = docs.limit(0).withColumns(added).schema
