@@ -14,11 +14,11 @@ def test_spans_of_mixed_and_odd_texts(spark, odd_docs, no_docs):
     english, russian = "the cat sat on the mat and the dog ran to the house ", "кошка сидит на окне и собака бежит домой "
     docs = spark.createDataFrame([(english * 5, "en"), (russian * 5, "ru")], "text string, lang string")
     model = language.learn(docs)
-    mixed = spark.createDataFrame([(1, english * 2 + russian + "the"), (2, "12 !"), (3, None), (4, "日本")], "doc_id long, text string")
+    mixed = spark.createDataFrame([(1, english * 2 + russian + "the"), (2, "12 !"), (3, None), (4, "日本"), (5, "\u2764\ufe0f 5")], "doc_id long, text string")
     got = {r["doc_id"]: r for r in language.identify(mixed, model).collect()}
     assert [tuple(s) for s in got[1]["spans"]] == [(0, 26, "en"), (26, 9, "ru")]  # one stray word at the end
     assert got[1]["lang_pred"] == "en" and (got[2]["lang_pred"], got[3]["score"]) == ("und", 0.0)
-    assert got[4]["lang_pred"] in ("en", "ru")
+    assert got[4]["lang_pred"] in ("en", "ru") and got[5]["lang_pred"] == "und"  # an emoji has a mark, but no letter
     assert language.identify(odd_docs, model).count() == odd_docs.count()
     assert language.identify(no_docs, language.learn(no_docs)).count() == 0
     assert {r["lang_pred"] for r in language.identify(odd_docs, language.learn(no_docs)).collect()} == {"und"}

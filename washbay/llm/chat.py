@@ -34,12 +34,12 @@ def unescape(text: Column) -> Column:
 
 
 def _line(role: Column) -> Column:
-    """A role as one line of text."""
-    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+    """A role as one line of text without control strings."""
+    return F.replace(F.replace(escape(role), F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
 
 
 def _role(line: Column) -> Column:
-    return F.replace(F.replace(line, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+    return unescape(F.replace(F.replace(line, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")))
 
 
 def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:

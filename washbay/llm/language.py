@@ -38,11 +38,14 @@ _NAMES = sorted({name for _, name in SCRIPTS})
 _SCRIPT = np.array([_NAMES.index(name) for _, name in SCRIPTS])
 #: Letter triples are counted in this many buckets.
 BUCKETS = 1 << 16
+#: Bytes of text whose words are scored at once; the scores take many times their size.
+SCORED_BYTES = 3_000_000
 
 
 def _letters(texts: pa.Array) -> pa.Array:
-    """Lower-case texts in which everything but letters and their marks is a space."""
-    return pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{M}]+", " ")
+    """Lower-case texts in which everything but letters and the marks behind them is a space."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{M}]+", " ")
+    return pc.replace_substring_regex(spaced, r"(^| )\p{M}+", " ")
 
 
 def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -166,7 +169,7 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0, cap: float =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         names = np.array([*model.languages, UNDETERMINED], object)
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, limit=SCORED_BYTES):
             n_words, words, index = split_words(_letters(rows.column("text")))
             lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)[index].astype(np.int64)
             row = np.repeat(np.arange(rows.num_rows), n_words)[lengths > 0]
