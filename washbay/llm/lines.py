@@ -34,6 +34,8 @@ _INVERSE = pow(_FACTOR, -1, 2**64)
 WORDS_PER_EDIT, RUN = 20, 3
 #: Bytes of text whose lines are keyed at a time.
 KEYED_BYTES = 2_000_000
+#: Lines whose places may be broadcast to the texts (about 40 bytes each); more are joined by a shuffle.
+BROADCAST_LINES = 500_000
 #: One document in so many tells which runs are frequent, and a run is from so many of its lines on.
 SAMPLED, FREQUENT = 16, 8
 
@@ -110,6 +112,14 @@ def word_runs(words: list[bytes]) -> np.ndarray:
     return np.unique(runs)
 
 
+def word_sign(words: list[bytes]) -> int:
+    """One bit for each of 64 slots: whether an odd number of words falls there. A word inserted or deleted flips one bit, a replaced word two at most."""
+    sign = 0
+    for word in words:
+        sign ^= 1 << (xxh64_intdigest(word, 1) & 63)
+    return _signed(sign)
+
+
 def _frequent_runs(docs: DataFrame) -> np.ndarray:
     """A table by the first 20 bits of a run's hash: whether such runs are frequent in a sample of the documents.
 
@@ -147,7 +157,7 @@ def _lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, limit=KEYED_BYTES):
-            doc, number, digest, halves, runs = [], [], [], [], []
+            doc, number, digest, halves, runs, n_words, signs = [], [], [], [], [], [], []
             for i, text in enumerate(rows.column("text").to_pylist()):
                 for j, line in enumerate((text or "").split("\n")):
                     if len(line.strip()) >= min_chars:
@@ -159,6 +169,8 @@ def _lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
                         # A line of the shortest that may differ in two words still meets shorter ones by a half.
                         halves.append(half_keys(words) if min_words <= len(words) <= 2 * WORDS_PER_EDIT else [])
                         runs.append(first_runs(words, frequent.value) if len(words) >= min_words else [])
+                        n_words.append(len(words))
+                        signs.append(word_sign(words) if len(runs[-1]) else 0)
             at = pa.array(doc, pa.int64())
             columns = [
                 rows.column("doc_id").take(at),
@@ -167,10 +179,13 @@ def _lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
                 pa.array(digest, pa.binary()),
                 pa.array(halves, pa.list_(pa.int64())),
                 pa.array(runs, pa.list_(pa.int64())),
+                pa.array(n_words, pa.int32()),
+                pa.array(signs, pa.int64()),
             ]
-            yield pa.record_batch(columns, names=["doc_id", "key", "line", "digest", "halves", "runs"])
+            yield pa.record_batch(columns, names=["doc_id", "key", "line", "digest", "halves", "runs", "n_words", "sign"])
 
-    return docs.mapInArrow(run, "doc_id long, key long, line int, digest binary, halves array<long>, runs array<long>")
+    shape = "doc_id long, key long, line int, digest binary, halves array<long>, runs array<long>, n_words int, sign long"
+    return docs.mapInArrow(run, shape)
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -206,9 +221,12 @@ def _with_shared(lines: DataFrame, keys: str) -> DataFrame:
     return every.join(every.groupBy("key").count().where("count > 1").select("key"), "key")
 
 
-def _texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """(id, text) of ``lines`` (id, place): each document is read and split once, however many of its lines are asked for."""
+def _texts(lines: DataFrame, docs: DataFrame, folder: RunFolder, name: str) -> DataFrame:
+    """(id, place, text) of ``lines`` (id, place): each document is read and split once, however many of its lines are asked for."""
+    lines = folder.write(lines.select("id", "place"), f"{name}-places")
     wanted = lines.groupBy(F.col("place.key").alias("key")).agg(F.collect_list(F.struct("place.line", "id")).alias("wanted"))
+    if lines.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, limit=KEYED_BYTES):
@@ -220,11 +238,14 @@ def _texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(texts, pa.string())], names=["id", "text"])
 
     found = docs.select("key", "text").join(wanted, "key").select("text", "wanted").mapInArrow(pick, "id long, text string")
-    return found.dropDuplicates(["id"])  # rows may repeat
+    return folder.write(lines.join(found.dropDuplicates(["id"]), "id"), name)  # rows may repeat
 
 
-def _near_repeats(sided: DataFrame, text: DataFrame, folder: RunFolder) -> DataFrame:
-    """Ids of lines that are one word away from an earlier one. ``sided``: (id, halves), the halves that another line shares; ``text``: (id, place, text)."""
+def _near_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataFrame:
+    """Ids of ``lines`` (id, place, halves) that are one word away from an earlier one."""
+    side = F.collect_set(F.col("key").bitwiseAND(F.lit(1)).cast("int"))
+    sided = folder.write(_with_shared(lines, "halves").groupBy("id").agg(side.alias("halves")), "shared-halves")
+    text = _texts(lines.select("id", "place").join(sided, "id"), docs, folder, "half-texts")
     candidates = text.join(sided, "id")
     variants = folder.write(_variants(candidates), "variants")
     # A key's earliest line, and the line that is the key itself, are partners enough for all others with it.
@@ -244,14 +265,12 @@ def _near_repeats(sided: DataFrame, text: DataFrame, folder: RunFolder) -> DataF
     return both.select("id", "text", "earlier_text").mapInArrow(verify, "id long").distinct()
 
 
-def _far_repeats(shared: DataFrame, text: DataFrame, folder: RunFolder) -> DataFrame:
-    """Ids of long lines that are as many words as allowed, or fewer, from an earlier one.
-
-    ``shared``: (id, key) for each run that several lines have; ``text``: (id, place, text).
-    """
+def _far_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataFrame:
+    """Ids of long ``lines`` (id, place, runs, n_words, sign) that are as many words as allowed, or fewer, from an earlier one."""
     order = Window.partitionBy("key").orderBy("place")
-    open_lines = folder.write(shared.join(text.select("id", "place"), "id").withColumn("rank", F.row_number().over(order)), "ranked")
-    ranked, low, high, repeats = open_lines, 1, 2, text.select("id").limit(0)
+    shared = _with_shared(lines, "runs").join(lines.select("id", "place", "n_words", "sign"), "id")
+    open_lines = folder.write(shared.withColumn("rank", F.row_number().over(order)), "ranked")
+    ranked, low, high, repeats = open_lines, 1, 2, lines.select("id").limit(0)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,9 +282,15 @@ def _far_repeats(shared: DataFrame, text: DataFrame, folder: RunFolder) -> DataF
 
     # Most lines are near one of the first that share a run with them, so only the others meet the later ones.
     while not (asking := open_lines.where(F.col("rank") > low)).isEmpty():
-        earlier = ranked.where(F.col("rank").between(low, high - 1)).select("key", F.col("id").alias("earlier"), F.col("rank").alias("before"))
-        pairs = asking.join(earlier, "key").where("before < rank").select("id", "earlier").distinct()
-        both = pairs.join(text.select("id", "text"), "id").join(text.select(F.col("id").alias("earlier"), F.col("text").alias("earlier_text")), "earlier")
+        before = {c: f"earlier_{c}" for c in ("id", "place", "n_words", "sign", "rank")}
+        earlier = ranked.where(F.col("rank").between(low, high - 1)).withColumnsRenamed(before)
+        edits = F.greatest(F.lit(1), F.floor(F.least("n_words", "earlier_n_words") / WORDS_PER_EDIT))
+        alike = F.bit_count(F.col("sign").bitwiseXOR(F.col("earlier_sign"))) <= 2 * edits
+        met = asking.join(earlier, "key").where((F.col("earlier_rank") < F.col("rank")) & alike)
+        pairs = folder.write(met.select("id", "place", "earlier_id", "earlier_place").distinct(), f"pairs-{low}")
+        either = pairs.select("id", "place").union(pairs.select("earlier_id", "earlier_place")).distinct()
+        text = _texts(either, docs, folder, f"texts-{low}").select("id", "text")
+        both = pairs.select("id", "earlier_id").join(text, "id").join(text.toDF("earlier_id", "earlier_text"), "earlier_id")
         near = folder.write(both.select("id", "text", "earlier_text").mapInArrow(verify, "id long").distinct(), f"near-{low}")
         repeats = repeats.union(near)
         open_lines = folder.write(asking.where(F.col("rank") > high).join(near, "id", "left_anti"), f"open-{high}")
@@ -288,18 +313,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 5, min_words: int = 8)
     folder = RunFolder(docs.sparkSession, "lines")
     keyed = plain_columns(docs, doc_id="doc_id", text="text").withColumn("key", row_key("doc_id", "text"))
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "key", "line")
-    every = _lines(keyed, min_chars, min_words).select("digest", place.alias("place"), "halves", "runs")
-    firsts = every.groupBy("digest").agg(F.min(F.struct("place", "halves", "runs")).alias("first")).select("digest", "first.*")
+    every = _lines(keyed, min_chars, min_words).select("digest", place.alias("place"), "halves", "runs", "n_words", "sign")
+    firsts = every.groupBy("digest").agg(F.min(F.struct("place", "halves", "runs", "n_words", "sign")).alias("first")).select("digest", "first.*")
     # Numbered once and written, so that every later read sees the same ids.
     firsts = folder.write(firsts.withColumn("id", F.monotonically_increasing_id()), "distinct")
-    side = F.collect_set(F.col("key").bitwiseAND(F.lit(1)).cast("int"))
-    sided = folder.write(_with_shared(firsts, "halves").groupBy("id").agg(side.alias("halves")), "shared-halves")
-    shared = folder.write(_with_shared(firsts, "runs"), "shared-runs")
-    places = firsts.select("id", "place")
-    candidates = places.join(sided.select("id").union(shared.select("id")).distinct(), "id")
-    text = folder.write(candidates.join(_texts(candidates, keyed), "id"), "candidates")
-    near, far = _near_repeats(sided, text, folder), _far_repeats(shared, text, folder)
-    staying = places.join(near.union(far), "id", "left_anti")
+    near, far = _near_repeats(firsts, keyed, folder), _far_repeats(firsts, keyed, folder)
+    staying = firsts.select("id", "place").join(near.union(far), "id", "left_anti")
     kept = staying.groupBy(F.col("place.key").alias("__key")).agg(F.collect_list("place.line").alias("__kept"))
     added = {"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}
     shape = docs.limit(0).withColumns(added).schema
