@@ -314,27 +314,31 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 5, min_words: int = 8)
     keyed = plain_columns(docs, doc_id="doc_id", text="text").withColumn("key", row_key("doc_id", "text"))
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "key", "line")
     every = _lines(keyed, min_chars, min_words).select("digest", place.alias("place"), "halves", "runs", "n_words", "sign")
+    every = folder.write(every, "lines")
     firsts = every.groupBy("digest").agg(F.min(F.struct("place", "halves", "runs", "n_words", "sign")).alias("first")).select("digest", "first.*")
     # Numbered once and written, so that every later read sees the same ids.
     firsts = folder.write(firsts.withColumn("id", F.monotonically_increasing_id()), "distinct")
     near, far = _near_repeats(firsts, keyed, folder), _far_repeats(firsts, keyed, folder)
-    staying = firsts.select("id", "place").join(near.union(far), "id", "left_anti")
-    kept = staying.groupBy(F.col("place.key").alias("__key")).agg(F.collect_list("place.line").alias("__kept"))
+    first = firsts.select("digest", F.col("place").alias("first"))
+    copies = every.select("digest", "place").join(first, "digest").where("place <> first").select("place")
+    gone = folder.write(copies.union(firsts.join(near.union(far).distinct(), "id").select("place")).distinct(), "dropped")
+    dropped = gone.groupBy(F.col("place.key").alias("__key")).agg(F.collect_list("place.line").alias("__dropped"))
+    if gone.count() <= BROADCAST_LINES:
+        dropped = F.broadcast(dropped)
     added = {"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}
     shape = docs.limit(0).withColumns(added).schema
     whole = docs.withColumns(added).withColumn("__row", row_key("doc_id", "text"))
-    joined = whole.join(kept, F.col("__row") == F.col("__key"), "left").drop("__row", "__key")
+    joined = whole.join(dropped, F.col("__row") == F.col("__key"), "left").drop("__row", "__key")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            texts, counts, dropped = [], [], []
-            for text, numbers in zip(rows.column("text").to_pylist(), rows.column("__kept").to_pylist()):
-                lines, staying = (text or "").split("\n"), set(numbers or ())
-                left = [line for i, line in enumerate(lines) if i in staying or len(line.strip()) < min_chars]
-                texts.append(text and "\n".join(left))
-                counts.append(len(lines))
-                dropped.append(len(lines) - len(left))
-            new = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(counts), "n_dropped": pa.array(dropped)}
+            texts, n_lines, n_dropped = [], [], []
+            for text, numbers in zip(rows.column("text").to_pylist(), rows.column("__dropped").to_pylist()):
+                lines, gone = (text or "").split("\n"), set(numbers or ())
+                texts.append("\n".join([line for i, line in enumerate(lines) if i not in gone]) if gone else text)
+                n_lines.append(len(lines))
+                n_dropped.append(len(gone))
+            new = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(n_lines), "n_dropped": pa.array(n_dropped)}
             yield pa.record_batch([new[f.name] if f.name in new else rows.column(f.name) for f in shape], names=shape.names)
 
     return joined.mapInArrow(strip, shape)
