@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from washbay.llm.common import kept_by_worker
 from washbay.llm import mixing, packing
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -47,7 +48,7 @@ def test_mix_of_odd_documents(spark, odd_docs, no_docs, monkeypatch):
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(st.sampled_from("aB é É.,'sİΣ́\xa0!\n<|endoftext|>日3"), max_size=40), max_size=6))
 def test_tokens_by_words_equal_those_of_whole_texts(texts):
-    ids, sizes = packing.word_tokens(TOKENIZER)(pa.array(texts, pa.string()))
+    ids, sizes = kept_by_worker(TOKENIZER, lambda: packing.WordTokens(TOKENIZER))(pa.array(texts, pa.string()))
     whole = Tokenizer.from_file(TOKENIZER)
     want = [whole.encode(t, add_special_tokens=False).ids for t in texts]
     assert [p.tolist() for p in np.split(ids, np.cumsum(sizes)[:-1])][: len(texts)] == want

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,27 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that one step inside a task holds at a time.
 SLICE_BYTES = 8_000_000
+#: What a Python worker keeps from one task to the next, for the operator that it serves.
+_KEPT: dict[str, Any] = {}
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows holding about ``limit`` bytes of text (one row at least)."""
+def kept_by_worker(name: str, make: Callable[[], Any]) -> Any:
+    """An object that later tasks of the same operator find again. It goes as soon as the worker serves another one."""
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = make()
+    return _KEPT[name]
+
+
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES, keeps: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of rows holding about ``limit`` bytes of text (one row at least).
+
+    Of the objects kept by the worker, only the one named ``keeps`` stays.
+    """
+    for name in _KEPT.keys() - {keeps}:
+        del _KEPT[name]
     for batch in batches:
         if not batch.num_rows:
             continue

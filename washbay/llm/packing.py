@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from functools import cache
 from math import ceil
 from string import punctuation
 from unicodedata import is_normalized
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from washbay.llm.common import plain_columns, split_words, text_slices
+from washbay.llm.common import kept_by_worker, plain_columns, split_words, text_slices
 from washbay.storage import RunFolder
 
 #: Documents in a shard, words that a worker remembers, and the gap that goes to the longest fit.
@@ -89,12 +88,6 @@ class WordTokens:
         return ids, np.diff(bounds)
 
 
-@cache
-def word_tokens(path: str) -> WordTokens:
-    """One memory of words per worker and tokenizer."""
-    return WordTokens(path)
-
-
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFrame:
     """Pieces and token counts of every document.
 
@@ -103,8 +96,8 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> Data
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokens(tokenizer)
-        for rows in text_slices(batches, limit=TEXT_BYTES):
+        encode = kept_by_worker(tokenizer, lambda: WordTokens(tokenizer))  # one memory of words per worker
+        for rows in text_slices(batches, limit=TEXT_BYTES, keeps=tokenizer):
             ids, sizes = encode(rows.column("text"))
             crcs, terms, counts, near = [], [], [], []
             for part in np.split(ids, np.cumsum(sizes)[:-1]):
