@@ -75,3 +75,12 @@ def test_a_plan_that_loses_a_column_it_needs_leaves_the_others_alone(spark, tmp_
     spark.createDataFrame(rows, "plan_id int, step_no int, step string, table_name string, params string").write.parquet(f"{tmp_path}/plans.parquet")
     out = {r["plan_id"]: tuple(r)[1:] for r in stored.run_stored_plans(spark, str(tmp_path)).collect()}
     assert out == {1: (False, None, None), 2: (True, 2, 4)}
+
+
+def test_a_plan_for_an_unknown_table_leaves_the_others_alone(spark, tmp_path):
+    spark.createDataFrame([(1.0,), (3.0,)], "x double").write.parquet(f"{tmp_path}/movies.parquet")
+    step = '{"columns": ["x"], "method": "minmax"}'
+    rows = [(1, 1, "scale", "nowhere", step), (2, 1, "scale", "movies", step)]
+    spark.createDataFrame(rows, "plan_id int, step_no int, step string, table_name string, params string").write.parquet(f"{tmp_path}/plans.parquet")
+    out = {r["plan_id"]: tuple(r)[1:] for r in stored.run_stored_plans(spark, str(tmp_path)).collect()}
+    assert out == {1: (False, None, None), 2: (True, 2, 2)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from washbay.jobs.tables import load
@@ -34,7 +35,10 @@ def run_stored_plans(spark: SparkSession, folder: str, parallel_plans: int = 4)
                 raise PlanError(f"a plan runs on one table, not {sorted(tables)}")
             (table,) = tables
             if table not in schemas:
-                schemas[table] = load(spark, folder, table).schema
+                try:
+                    schemas[table] = load(spark, folder, table).schema
+                except AnalysisException as e:
+                    raise PlanError(f"no table {table!r} can be read") from e
             steps = steps_from_rows(plan_rows)
             validate_plan(schemas[table], steps)
             checked[plan_id] = (table, steps, None)
