@@ -9,6 +9,7 @@ from washbay.jobs.tables import table_path
 from washbay.operators import impute
 from washbay.operators.impute import load_imputation
 from washbay.storage import RunFolder
+from washbay.streaming import bursts
 from washbay.streaming import running as streams
 
 
@@ -74,3 +75,23 @@ def stream_fill_from_earlier_fit(spark: SparkSession, folder: str, files_per_bat
     q = streams.start_fill(later, stored, run.path("filled"), run.path("checkpoint"))
     streams.run_to_end(q)
     return run.read("filled")
+
+
+def stream_bursts(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Each user's bursts of ratings: at least three, each less than a day after the one before.
+
+    Bursts are written as soon as no event up to 90 days late can change them. When the table has streamed to its
+    end, the query goes on from its checkpoint with the stream declared over, which closes the runs still open.
+    """
+    run = RunFolder(spark, "stream_bursts")
+    spark.createDataFrame([], bursts.MARK_SCHEMA).write.parquet(run.path("marks"))
+
+    def go_on() -> None:
+        marks = streams.read_stream(spark, run.path("marks"), bursts.MARK_SCHEMA)
+        events = _events(spark, folder, files_per_batch)
+        streams.run_to_end(bursts.start_bursts(events, marks, run.path("bursts"), run.path("checkpoint")))
+
+    go_on()
+    bursts.end_stream(spark, run.path("marks"))
+    go_on()
+    return run.read("bursts")
