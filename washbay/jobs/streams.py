@@ -94,4 +94,4 @@ def stream_bursts(spark: SparkSession, folder: str, files_per_batch: int | None
     go_on()
     bursts.end_stream(spark, run.path("marks"))
     go_on()
-    return run.read("bursts")
+    return spark.read.schema(bursts.BURST_SCHEMA).parquet(run.path("bursts"))  # may be empty

@@ -20,6 +20,7 @@ from washbay.streaming.running import claim_outputs, start
 GAP = "23 hours 59 minutes 59.999999 seconds"
 #: One second more than 90 days, as an event exactly as old as the watermark is already too late.
 LATENESS = "90 days 1 second"
+BURST_SCHEMA = "user_id long, started_at timestamp_ntz, ended_at timestamp_ntz, rating_count long, film_count long"
 MARK_SCHEMA = T.StructType([T.StructField("until", T.TimestampNTZType())])
 
 
