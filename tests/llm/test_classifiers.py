@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -106,3 +108,40 @@ def test_teasers_and_search_boxes_stay_furniture():
     teaser = "<article><h3><a href=x>Another title</a></h3><p>A short excerpt of the other story</p></article>"
     rest = f"<form><p>Search this site</p></form><aside>{teaser}{teaser}</aside>"
     assert html.main_text(f"<body><article>{ARTICLE}</article>{rest}") == ARTICLE_TEXT
+
+
+@pytest.mark.parametrize(
+    "before",
+    [
+        '<a name="top">',
+        '<a name="top"></a><p><a href="/">Home',
+        '<div class="main-sidebar"><p>Latest news of the day and much more to read for everybody who likes to read</p></div>',
+        '<div class="cookiebar"><p>We use cookies to give you the best experience on this site, as all others do.</p></div>',
+        '<div class="siteHeader"><p>The oldest paper of the harbour, printed every day but for Sunday since 1871</p></div>',
+        f'<ol class="commentlist"><li class="comment-body"><p>{STORY}</p><li><p>{STORY}</p></ol>',
+        f'<ul><li class="comment"><p>{STORY}</p><li class="comment"><p>{STORY}</p></li></ul>',
+    ],
+)
+def test_open_anchors_and_joined_names(before):
+    got = html.main_text(f"<body>{before}<div>{ARTICLE}</div></body>")
+    assert got.removeprefix("Home\n\n") == ARTICLE_TEXT
+
+
+def test_an_article_header_keeps_the_title():
+    page = f'<body><article><header class="entry-header"><h1>Ferry and fog</h1></header><div class="entry-content"><p>{STORY}</p><p>{STORY}</p></div></article>'
+    assert html.main_text(page) == f"Ferry and fog\n\n{STORY}\n\n{STORY}"
+
+
+@pytest.mark.parametrize("piece", ["<!", "<?", "<script", "<title", "<ul>", "<ul></ol>", "<a \"", "<li>x", "<a href=x>y", "<svg>", "<"])
+def test_a_megabyte_of_broken_markup_takes_no_time(piece):
+    start = time.process_time()
+    html.main_text(f"<p>x</p>{piece * (1_000_000 // len(piece))}")
+    assert time.process_time() - start < 5
+
+
+def test_pages_table(spark):
+    rows = [(1, "u", f"<article>{ARTICLE}</article>", "x"), (1, "u", f"<article>{ARTICLE}</article>", "x"), (2, None, None, None), (3, "v", "", "y")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = sorted(html.extract(pages).collect(), key=lambda r: r["page_id"])
+    assert [tuple(r) for r in got] == [(1, "u", ARTICLE_TEXT)] * 2 + [(2, None, ""), (3, "v", "")]
+    assert html.extract(pages.where("false")).collect() == []

@@ -9,10 +9,12 @@ table of labelled blocks, tells text from furniture.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from html import unescape
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,30 +23,35 @@ from washbay.llm.common import plain_columns, text_slices
 
 #: What holds no markup of its own. Without an end tag it runs to the end of the page, but a title only to that of the head.
 _RAW = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|iframe|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<title\b[^>]*>.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)|<![^>]*>|<\?[^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|iframe|textarea)\b[^>]*(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    r"|<title\b[^>]*(?:>|\Z).*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 #: Tags of elements whose content isn't text of the page.
-_HIDDEN = re.compile(r"""<(/?)(noscript|template|svg|select|button)\b(?:(?:[^<>"']|"[^"]*"|'[^']*')*|[^<>]*)>""", re.I)
-_TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<(/?)([a-zA-Z][\w:-]*)([^<>]*)>""")
+_HIDDEN = re.compile(r"""<(/?)(noscript|template|svg|select|button)\b(?:(?:[^<>"']|"[^"]*"|'[^']*')*+|[^<>]*+)>""", re.I)
+_TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^<>]*+)>""")
+_ANCHOR = re.compile(r"<(/?)a(?=[\s/>])", re.I)
+_HREF = re.compile(r"(?<![\w-])href\s*=", re.I)
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that hold parts of a page and so may say what a part is.
-_PARTS = frozenset("article aside details dialog div dl fieldset footer form header main menu nav ol section table ul".split())
+_PARTS = frozenset("article aside details dialog div dl fieldset footer form header li main menu nav ol section table ul".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 #: Words in class, id or role that name page furniture, and those that name the article.
 _FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|login|masthead|menu|modal|nav\w*"
-    r"|newsletter|notice|notification|outbrain|pager|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?(?:area|form|list|section)?|consent|cookies?(?:banner|bar|consent|notice)?|disqus"
+    r"|(?:page|site|top)?header|(?:page|site)?footer|gdpr|login|masthead|(?:main|site|top)?menu|modal|nav\w*"
+    r"|newsletter|notice|notification|outbrain|pager|pagination|popup|promo\w*|related|replies|respond|search|share|sharing"
+    r"|(?:left|main|page|right|site)?sidebar(?:left|right)?|signup"
     r"|social|sponsor\w*|subscribe|taboola|tags|toolbar|widget|alert|complementary|contentinfo)(?=$|[\s_-])",
     re.I,
 )
-#: Names that only tell what a part has beside it, and those that stand around furniture and whole pages alike.
-_STATE = re.compile(r"(?:^|[_-])(?:has|no|with|without)[_-]", re.I)
-_WRAPPER = re.compile(r"(?:^|[_-])widget|sidebar.*[_-](?:layout|page|wrap)|(?:content|layout|main|page)[_-](?:.*[_-])?sidebar", re.I)
+#: Names that only tell what a part has beside it or that hold an article's title, and those that stand around furniture and whole pages alike.
+_STATE = re.compile(r"(?:^|[_-])(?:has|no|with|without)[_-]|(?:article|entry|post|story)[_-]header", re.I)
+_WRAPPER = re.compile(r"(?:^|[_-])widget|sidebar.*[_-](?:layout|page|wrap)|(?:content|layout)[_-](?:.*[_-])?sidebar", re.I)
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -78,7 +85,7 @@ def _kind(name: str, attributes: str, furniture: float, article: bool) -> tuple[
     Widgets may hold anything, and so may forms but for those inside an article: both are 0.5. An article or main part inside furniture
     is no furniture for sure: main never is, and an article there may be a teaser as well as the page's own.
     """
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
+    names = _HUMP.sub("-", " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))) if attributes else ""
     boxed = name in _FURNITURE_TAGS or name == "header" and not article or name == "form" and article
     own = 1.0 if boxed else _named_furniture(names)
     if own == 1:
@@ -118,13 +125,19 @@ def _visible(html: str) -> str:
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order, character references decoded and white space made single."""
+    """The text blocks of a page in order, character references decoded and white space made single.
+
+    Only anchors with a target are links. One that has no end tag before the next anchor ends with its block.
+    """
     html = _visible(html)
+    anchors = list(_ANCHOR.finditer(html))
+    ended = {a.start() for a, b in pairwise(anchors) if b[1]}
     blocks: list[Block] = []
     parts: list[tuple[str, float, bool]] = []  # open page parts: name, furniture, article
+    depth: Counter[str] = Counter()  # open parts by name
     pieces: list[str] = []
     linked: list[str] = []
-    in_link, at = False, 0
+    in_link, loose, at = False, False, 0
 
     def close() -> None:
         text = " ".join(unescape("".join(pieces)).split())
@@ -148,20 +161,26 @@ def text_blocks(html: str) -> list[Block]:
         closing, name, attributes = tag.group(1, 2, 3) if tag.group(2) else tag.group(4, 5, 6)
         name = name.lower()
         if name == "a":
-            in_link = not closing
+            in_link, loose = not closing and _HREF.search(attributes) is not None, tag.start() not in ended
         elif name == "br":
             pieces.append(" ")
         elif name in _BLOCKS:
             close()
+            in_link = in_link and not loose
             if name not in _PARTS:
                 continue
+            if closing or name == "li" and parts and parts[-1][0] == "li":  # the next item ends the one before
+                while depth[name]:
+                    ended_part = parts.pop()[0]
+                    depth[ended_part] -= 1
+                    if ended_part == name:
+                        break
             if closing:
-                if any(p[0] == name for p in parts):
-                    while parts.pop()[0] != name:
-                        pass
-            elif not attributes.endswith("/"):
+                continue
+            if not attributes.endswith("/"):
                 _, furniture, article = parts[-1] if parts else ("", 0.0, False)
                 parts.append((name, *_kind(name, attributes, furniture, article)))
+                depth[name] += 1
     add(html[at:])
     close()
     return blocks
