@@ -7,6 +7,9 @@ than a part of one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,24 @@ from washbay.llm import jobs, language, lines, mixing, simhash
 from washbay.llm.common import row_key
 from washbay.storage import RunFolder
 
+#: Documents sent to a Python worker at a time. Both sides of the pipe hold them whole, in memory outside of the heap.
+SENT_ROWS = 2000
+_SENT = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``stage`` with at most ``SENT_ROWS`` documents a batch, from then on in the whole session, as its result is computed later."""
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        now = int(spark.conf.get(_SENT))
+        spark.conf.set(_SENT, min(now, SENT_ROWS) if now > 0 else SENT_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
 
+@in_small_batches
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language; those without a named language get the one found."""
     others = [c for c in docs.columns if c != "doc_id"]
@@ -24,6 +44,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+@in_small_batches
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that repeat an earlier one, and documents of which nothing else is left."""
     stripped = lines.drop_repeated_lines(docs)
@@ -31,6 +52,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     keyed = docs.withColumn("__row", row_key("doc_id", "text"))
@@ -44,6 +66,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.take(docs, mixing.mix(docs, jobs.source_targets(docs)))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of at most 4096 tokens."""
     return jobs.pack_documents(docs)
