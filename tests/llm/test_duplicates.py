@@ -5,6 +5,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from washbay.llm import chunks, lines, simhash
@@ -146,6 +147,34 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert {r["doc_id"] for r in got.collect() if r["text"]} == want
 
 
+def test_few_texts_are_shuffled_for_few_lines(spark):
+    docs = spark.range(20_000).selectExpr("xxhash64(id) AS key", "concat('text ', id) AS text")
+    keys = docs.where("text LIKE '%77'").select("key")
+    left = lines._holding(docs, keys)
+    assert left.columns == ["key", "text"]
+    assert left.join(keys, "key").count() == keys.count() == 200
+    assert left.count() < 250
+
+
+def test_many_repeated_lines_are_found_without_broadcasts(spark, monkeypatch):
+    draw = random.Random(14)
+    docs = [(i, "\n".join(" ".join(draw.choices("abcdefgh", k=n)) for n in (9, 30, 60))) for i in range(40)]
+    docs += [(i + 40, text.replace("a", "x", 1) + "\nnew line") for i, text in docs]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    want = {tuple(r) for r in lines.drop_repeated_lines(docs).collect()}
+    monkeypatch.setattr(lines, "BROADCAST_LINES", 0)
+    assert {tuple(r) for r in lines.drop_repeated_lines(docs).collect()} == want
+    assert {r[3] for r in want if r[0] > 40} == {4} and {r[3] for r in want if r[0] < 40} == {0}
+
+
+@pytest.mark.parametrize("words", [["a", "", "b" * 8, "b" * 9, "é" * 40, "z" * 500], []])
+def test_word_hashes_depend_on_the_word_alone(words):
+    found = lines.word_hashes(pa.array(words, pa.string()), lines.FACTORS[0]).tolist()
+    assert len(set(found)) == len(words)
+    for i, word in enumerate(words):
+        assert lines.word_hashes(pa.array(["other", word, "words"]).slice(1), lines.FACTORS[0])[0] == found[i]
+
+
 @pytest.mark.parametrize("most", [0, 1, 3])
 def test_bounded_edits_by_the_whole_table(most):
     draw = random.Random(13)
