@@ -25,3 +25,10 @@ def test_few_and_large_vectors(spark):
     got = [tuple(r) for r in search.top_k(table, table.where("id = 1"), 10).collect()]
     assert sorted(got) == [(1, 1, 2, 2**60 + 3), (1, 2, 3, 5 * 2**30)]
     assert search.top_k(table, table.where("false")).count() == 0 == search.top_k(table.where("false"), table).count()
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    vectors = spark.range(300).selectExpr("id", "array(id, 300 - id) AS vector")
+    found = search.top_k(vectors, vectors.where("id % 100 = 0"), k=2)
+    assert found.count() == 6
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

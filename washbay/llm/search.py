@@ -92,7 +92,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """
     whole = "id IS NOT NULL AND vector IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
     asked = queries.where(whole).groupBy("id").agg(F.min("vector").alias("vector"))
-    lanes = max(1, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # More lanes than candidate tiles would only copy the queries.
+    lanes = max(1, min(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-vectors.count() // CANDIDATE_TILE)))
     # Each candidate tile lies in one lane and query tiles are dealt to all, as they are far fewer.
     left = tiles(vectors.where(whole), CANDIDATE_TILE).withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
     right = tiles(asked, QUERY_TILE).select(
@@ -121,7 +122,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                     names=["part", "query_id", "id", "score"],
                 )
 
-    lists = left.join(right, "lane").mapInArrow(multiply, "part int, query_id long, id long, score long")
+    # Spark can't estimate the size of a tile, and would take all copies of the queries through the driver for a broadcast.
+    lists = left.join(right.hint("merge"), "lane").mapInArrow(multiply, "part int, query_id long, id long, score long")
     while True:
         lanes = -(-lanes // FAN_IN)
         lists = lists.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("int"))
