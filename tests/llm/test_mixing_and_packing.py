@@ -54,6 +54,16 @@ def test_tokens_by_words_equal_those_of_whole_texts(texts):
     assert [p.tolist() for p in np.split(ids, np.cumsum(sizes)[:-1])][: len(texts)] == want
 
 
+def test_words_are_split_by_column_and_forgotten_in_time(monkeypatch):
+    parts = packing.word_parts(pa.array(["x", "Don't", "end.)", "É!", "İ", "ΑΣ", "--", "a1", "ok"])[1:])
+    assert parts.to_pylist() == ["", "Don't", "end", ".)", "É", "!", "", "İ", "", "ΑΣ", "", "--", "", "a1", "ok", ""]
+    monkeypatch.setattr(packing, "REMEMBERED", 4)
+    encode, whole = packing.WordTokens(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    for text in ["one two three", "Two, three four", "five two four. 7", "", "one five"]:
+        assert encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(encode.letters.strings) <= 4
+
+
 def test_every_token_of_odd_documents_is_packed_once(odd_docs, no_docs):
     rows = packing.pack(odd_docs, TOKENIZER, end_id=2, window=256).collect()
     whole = Tokenizer.from_file(TOKENIZER)

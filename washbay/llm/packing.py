@@ -10,8 +10,8 @@ greedily, best match first. The last gap goes to the longest piece that fits, wh
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 from math import ceil
 from string import punctuation
 from unicodedata import is_normalized
@@ -19,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,61 @@ TEXT_BYTES = 16_000_000
 K1, B = 1.2, 0.75
 
 
+class Remembered:
+    """Token ids of many strings, of which a worker tokenizes each distinct one once while it remembers it."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.strings, self.ids, self.sizes = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _learn(self, strings: pa.Array) -> None:
+        ids, sizes = [self.ids], [self.sizes]
+        for at in range(0, len(strings), 2000):  # an encoding takes far more memory than its ids
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(strings[at : at + 2000].to_pylist(), add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            sizes.append(np.fromiter(map(len, found), np.int64))
+        self.strings = pa.concat_arrays([self.strings, strings])
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+
+    def __call__(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids remembered, and where those of each of ``strings`` start and how many they are."""
+        coded = pc.dictionary_encode(strings)
+        at = pc.index_in(coded.dictionary, value_set=self.strings)
+        new = coded.dictionary.filter(pc.is_null(at))
+        if len(new):
+            if len(self.strings) + len(new) > REMEMBERED:
+                kept = np.sort(at.drop_null().to_numpy())
+                self.ids, self.sizes = take_runs(self.ids, (np.cumsum(self.sizes) - self.sizes)[kept], self.sizes[kept]), self.sizes[kept]
+                self.strings = self.strings.take(pa.array(kept))
+            self._learn(new)
+            at = pc.index_in(coded.dictionary, value_set=self.strings)
+        at = at.to_numpy()[coded.indices.to_numpy()]
+        return self.ids, (np.cumsum(self.sizes) - self.sizes)[at], self.sizes[at]
+
+
+def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts``, one after the other."""
+    shift = (starts - np.cumsum(sizes) + sizes).astype(np.int32)
+    at = np.repeat(shift, sizes)
+    at += np.arange(len(at), dtype=np.int32)
+    return values[at]
+
+
+def word_parts(words: pa.Array) -> pa.Array:
+    """Two strings for each of ``words``: its letters, and the punctuation after them. Where that isn't all, the first is empty and the second the word."""
+    _, offsets, data = words.buffers()
+    ends = np.frombuffer(offsets, np.int32)[words.offset :][: len(words) + 1]
+    stems = pc.ascii_rtrim(words, characters=punctuation)
+    plain = pc.ascii_is_alpha(stems).to_numpy(zero_copy_only=False)
+    others = np.flatnonzero(~plain & ~pc.string_is_ascii(stems).to_numpy(zero_copy_only=False))
+    # A sigma's lower case depends on its place, and some letters' lower case is more than letters.
+    plain[others] = [s.lower().isalpha() and is_normalized("NFC", s) and "\u03a3" not in s for s in stems.take(pa.array(others)).to_pylist()]
+    cuts = np.empty(2 * len(words) + 1, np.int32)
+    cuts[::2] = ends
+    cuts[1::2] = ends[:-1] + np.where(plain, pc.binary_length(stems).to_numpy(zero_copy_only=False), 0)
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), data)
+
+
 class WordTokens:
     """Token ids of texts by way of their distinct words, which are far fewer.
 
@@ -45,47 +101,25 @@ class WordTokens:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.full = Tokenizer.from_file(path)
-        self.bare = Tokenizer(self.full.model)
-        self.bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        parts, new = [], {}
-        for word in words:
-            stem = word.rstrip(punctuation)
-            core = stem.lower()
-            if core.isalpha() and (stem.isascii() or is_normalized("NFC", stem) and "\u03a3" not in stem):
-                pair = core, word[len(stem) :]  # letters, then punctuation: tokenized apart anyway
-            else:
-                pair = "", word
-            parts.append((word, *pair))
-            new |= {part: part is core for part in pair if part and part not in self.known}
-        plain, other = [p for p, is_core in new.items() if is_core], [p for p, is_core in new.items() if not is_core]
-        for tokenizer, some in ((self.bare, plain), (self.full, other)):
-            for at in range(0, len(some), 2000):  # an encoding takes far more memory than its ids
-                few = some[at : at + 2000]
-                for part, found in zip(few, tokenizer.encode_batch_fast(few, add_special_tokens=False)):
-                    self.known[part] = array("I", found.ids).tobytes()
-        for word, core, rest in parts:
-            self.known[word] = (self.known[core] if core else b"") + (self.known[rest] if rest else b"")
+        full = Tokenizer.from_file(path)
+        bare = Tokenizer(full.model)
+        bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters, self.others = Remembered(bare), Remembered(full)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of ``texts`` in a row, and how many each text has."""
-        n_words, distinct, index = split_words(texts)
-        words = distinct.to_pylist()
-        if new := [w for w in words if w not in self.known]:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known = {w: self.known[w] for w in words if w in self.known}
-            self._learn(new)
-        found = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        flat, starts, counts = np.frombuffer(b"".join(found), np.uint32), np.cumsum(sizes) - sizes, sizes[index]
-        ends = np.cumsum(counts)
-        at = np.repeat((starts[index] - ends + counts).astype(np.int32), counts)
-        ids = flat[at + np.arange(len(at), dtype=np.int32)]
-        bounds = np.append(0, ends)[np.append(0, np.cumsum(n_words))]
-        return ids, np.diff(bounds)
+        n_words, words, index = split_words(texts)
+        if not len(words):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        parts = word_parts(words)
+        even = pa.array(np.arange(0, len(parts), 2))
+        letters, *first = self.letters(pc.utf8_lower(parts.take(even)))
+        others, *last = self.others(parts.take(pc.add(even, 1)))
+        starts, sizes = np.stack([first[0], last[0] + len(letters)], axis=1), np.stack([first[1], last[1]], axis=1)
+        ids, sizes = take_runs(np.append(letters, others), starts.ravel(), sizes.ravel()), sizes.sum(axis=1)
+        counts = sizes[index]
+        bounds = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(n_words))]
+        return take_runs(ids, (np.cumsum(sizes) - sizes)[index], counts), np.diff(bounds)
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFrame:
