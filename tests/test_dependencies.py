@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from washbay.jobs import relations
+from washbay.operators import dependencies
 from washbay.operators.dependencies import find_dependencies
 
 
@@ -44,6 +45,26 @@ def test_rules_of_a_made_up_table(spark):
     assert find_dependencies(df.where("false")) == []
 
 
+def test_only_rules_that_nearly_hold_are_counted_over_all_rows(spark, monkeypatch):
+    draw, rows = random.Random(4), []
+    for i in range(6000):
+        a, b = draw.randrange(700), draw.randrange(800)
+        rows.append((i, a, b, a * 7 % 701 if draw.random() < 0.97 else None if draw.random() < 0.5 else -1, draw.randrange(900), draw.randrange(40)))
+    df = spark.createDataFrame(rows, "id int, a int, b int, of_a int, c int, d int")
+    counted, count = {}, dependencies._counted
+
+    def noted(codes, rules, parts=1):
+        counted.setdefault(parts, set()).update(rules)
+        return count(codes, rules, parts)
+
+    monkeypatch.setattr(dependencies, "_counted", noted)
+    monkeypatch.setattr(dependencies, "SAMPLE", 20)  # too few to rule anything out
+    monkeypatch.setattr(dependencies, "PART_ROWS", 1000)
+    got = sorted(find_dependencies(df))
+    assert got == by_every_rule(df) and (["a"], "of_a") in [r[:2] for r in got]
+    assert len(counted[6]) > 15 and len(counted[1]) < len(counted[6]) / 3
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_rules_of_the_given_tables(spark, data_root, tables):
     got = relations.column_dependencies(spark, f"{data_root}/{tables}").collect()

@@ -2,7 +2,8 @@
 
 The search goes up the lattice of column sets: single determinants first, then pairs. Three things keep it small. A determinant whose values hardly
 repeat can't reach the rows that a rule needs per value, nor can any larger one with it. Pairs aren't asked what one of their columns answers alone. And a
-rule that a few thousand rows break far too often isn't counted in all. What is left is counted exactly, in one job for each level.
+rule that a few thousand rows break far too often isn't counted in all, nor is one that all rows of a part of the determinant's values break far too
+often. What is left is counted exactly, over all rows, so only the few rules that hold or nearly do move the whole table between tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from washbay.functions.columns import col, is_missing
 
 #: Rows of the sample, and by how many standard deviations they must break a rule to rule it out.
 SAMPLE, DEVIATIONS = 5_000, 8
+#: Rows of the first part of all determinant values, how much larger each next part is, and for how many rows one value may count there.
+PART_ROWS, GROWTH, CAPS = 10_000, 8, (1, 8, 64)
 Rule = tuple[tuple[int, ...], int]
 
 
@@ -29,32 +32,44 @@ def _code(name: str, kind) -> Column:
     return F.when(~is_missing(col(name), kind), F.xxhash64(value))
 
 
-def _exploded(codes: DataFrame, rules: list[Rule]) -> DataFrame:
-    """(rule, x, y) for each row and rule of which no column is missing; ``codes`` has one array of hashes per row."""
-    at = lambda numbers: F.get("codes", F.get(F.lit(numbers), F.col("rule")))
-    first, last, y = at([r[0][0] for r in rules]), at([r[0][-1] for r in rules]), at([r[1] for r in rules])
-    rows = codes.select("codes", F.explode(F.sequence(F.lit(0), F.lit(len(rules) - 1))).alias("rule"))
-    present = first.isNotNull() & last.isNotNull() & y.isNotNull()
-    return rows.where(present).select("rule", F.xxhash64(first, last).alias("x"), y.alias("y"))
+def _exploded(codes: DataFrame, rules: list[Rule], parts: int = 1) -> DataFrame:
+    """(rule, x, y) for each row and rule of which no column is missing; ``codes`` has one array of hashes per row.
 
-
-def _exact(codes: DataFrame, rules: list[Rule]) -> dict[Rule, tuple[int, int, int]]:
-    """Rows, rows that may stay and distinct determinant values of each rule."""
+    Only one in ``parts`` determinant values takes part, with all of its rows.
+    """
+    sets = sorted({r[0] for r in rules})
+    asked = [[i for i, r in enumerate(rules) if r[0] == s] for s in sets]
+    at = lambda numbers, which: F.get("codes", F.get(F.lit(numbers), F.col(which)))
+    first, last = at([s[0] for s in sets], "set"), at([s[-1] for s in sets], "set")
+    rows = codes.select("codes", F.explode(F.sequence(F.lit(0), F.lit(len(sets) - 1))).alias("set"))
+    rows = rows.where(first.isNotNull() & last.isNotNull()).select("codes", "set", F.xxhash64(first, last).alias("x"))
+    rows = rows.where(F.pmod("x", F.lit(parts)) == 0)
+    rows = rows.select("codes", "x", F.explode(F.get(F.array(*(F.lit(numbers) for numbers in asked)), F.col("set"))).alias("rule"))
+    return rows.select("rule", "x", at([r[1] for r in rules], "rule").alias("y")).where("y IS NOT NULL")
+
+
+def _counted(codes: DataFrame, rules: list[Rule], parts: int = 1) -> dict[Rule, tuple[int, int, int, list[int]]]:
+    """Rows, rows that may stay and distinct determinant values of each rule, and the rows that must go if no value counts for more than each of ``CAPS``."""
     if not rules:
         return {}
-    values = _exploded(codes, rules).groupBy("rule", "x", "y").count()
+    values = _exploded(codes, rules, parts).groupBy("rule", "x", "y").count()
     groups = values.groupBy("rule", "x").agg(F.sum("count").alias("n"), F.max("count").alias("most"))
-    found = groups.groupBy("rule").agg(F.sum("n"), F.sum("most"), F.count("*")).collect()
-    return {rules[r[0]]: (r[1], r[2], r[3]) for r in found}
+    capped = [F.sum(F.least(F.col("n") - F.col("most"), F.lit(cap))) for cap in CAPS]
+    found = groups.groupBy("rule").agg(F.sum("n"), F.sum("most"), F.count("*"), F.array(*capped)).collect()
+    return {rules[r[0]]: tuple(r[1:]) for r in found}
 
 
-def _repeats(codes: DataFrame, sets: list[tuple[int, ...]], least: int) -> dict[tuple[int, ...], tuple[int, int]]:
-    """For each column set: rows whose value occurs at least ``least`` times, and how many more they are than ``least`` for each value."""
+def _distinct(codes: DataFrame, sets: list[tuple[int, ...]], parts: int) -> dict[tuple[int, ...], int]:
+    """Distinct values of each column set among one in ``parts`` of all values."""
     if not sets:
         return {}
-    counts = _exploded(codes, [(s, s[0]) for s in sets]).groupBy("rule", "x").count()
-    often = counts.where(F.col("count") >= least).groupBy("rule").agg(F.sum("count"), F.sum(F.col("count") - least)).collect()
-    return dict.fromkeys(sets, (0, 0)) | {sets[r[0]]: (r[1], r[2]) for r in often}
+    values = _exploded(codes, [(s, s[0]) for s in sets], parts).select("rule", "x").distinct()
+    return dict.fromkeys(sets, 0) | {sets[r[0]]: r[1] for r in values.groupBy("rule").count().collect()}
+
+
+def _too_many(found: float, expected: float, each: int = 1) -> bool:
+    """Whether a part holds more than chance allows if ``expected`` is the most that it holds on average, in lots of ``each`` at most."""
+    return found > expected + DEVIATIONS * sqrt(each * expected) + DEVIATIONS * each
 
 
 def _broken(sample: np.ndarray, rule: Rule, limit: float) -> bool:
@@ -68,8 +83,7 @@ def _broken(sample: np.ndarray, rule: Rule, limit: float) -> bool:
     pairs, counts = np.unique(x * size + rows[:, y], return_counts=True)
     most = np.zeros(len(rows) + 1, np.int64)
     np.maximum.at(most, pairs // size, counts)
-    expected = len(rows) * limit
-    return len(rows) - most.sum() > expected + DEVIATIONS * sqrt(expected) + DEVIATIONS
+    return _too_many(len(rows) - most.sum(), len(rows) * limit)
 
 
 def find_dependencies(df: DataFrame, max_violations: float = 0.05, rows_per_value: int = 5) -> list[tuple[list[str], str, int, float]]:
@@ -84,33 +98,44 @@ def find_dependencies(df: DataFrame, max_violations: float = 0.05, rows_per_valu
     try:
         n_rows, *present = codes.agg(F.count("*"), *(F.count(F.get("codes", F.lit(i))) for i in range(len(fields)))).first()
         missing = [n_rows - n for n in present]
+        parts = max(1, n_rows // PART_ROWS)
 
         def may_repeat(rule: Rule, columns: tuple[int, ...]) -> bool:
-            """Each row of a rarer value lowers the average, and at least so many of them take part."""
-            often, surplus = repeats[columns]
-            rare = n_rows - sum(missing[c] for c in {*rule[0], rule[1]}) - often
-            return surplus > 0 and rare <= surplus * (rows_per_value - 1) or surplus == 0 and often > 0 and rare <= 0
+            """Rows without the rule's other columns take one value each with them at most."""
+            others = {*rule[0], rule[1]}
+            most = (n_rows - max(missing[c] for c in others)) / rows_per_value + sum(missing[c] for c in others - {*columns})
+            return values[columns] <= most if parts == 1 else not _too_many(values[columns], most / parts)
 
         def holding(rules: list[Rule]) -> dict[Rule, tuple[int, float]]:
-            counted = _exact(codes, rules)
+            some = parts
+            while some > 1:  # ever larger parts of the values, for ever fewer rules
+                counted = _counted(codes, rules, some)
+                rules = [r for r in rules if r not in counted or may_hold(r, counted[r], some)]
+                some //= GROWTH
             return {
                 rule: (n, (n - kept) / n)
-                for rule, (n, kept, distinct) in counted.items()
+                for rule, (n, kept, distinct, _) in _counted(codes, rules).items()
                 if n - kept <= max_violations * n and n >= rows_per_value * distinct
             }
 
+        def may_hold(rule: Rule, counted: tuple[int, int, int, list[int]], parts: int) -> bool:
+            most = (n_rows - max(missing[c] for c in {*rule[0], rule[1]})) / parts
+            if _too_many(counted[2], most / rows_per_value):
+                return False
+            return not any(_too_many(gone, most * max_violations, cap) for gone, cap in zip(counted[3], CAPS))
+
         columns = range(len(fields))
         drawn = [r["codes"] for r in codes.sample(min(1.0, SAMPLE / max(1, n_rows)), seed=1).collect()]
         sample = np.empty((len(drawn), len(fields)), np.int64)
         for c in columns:
             numbers = {None: -1}
             sample[:, c] = [numbers.setdefault(row[c], len(numbers)) for row in drawn]
-        repeats = _repeats(codes, [(c,) for c in columns], rows_per_value) if n_rows else {}
+        values = _distinct(codes, [(c,) for c in columns], parts) if n_rows else {}
         singles = [((x,), y) for x in columns for y in columns if x != y and n_rows]
         found = holding([r for r in singles if may_repeat(r, r[0]) and not _broken(sample, r, max_violations)])
         pairs = [(x, y) for x in combinations(columns, 2) for y in columns if y not in x and n_rows]
         pairs = [r for r in pairs if not any(((c,), r[1]) in found for c in r[0]) and all(may_repeat(r, (c,)) for c in r[0])]
-        repeats |= _repeats(codes, sorted({r[0] for r in pairs}), rows_per_value)
+        values |= _distinct(codes, sorted({r[0] for r in pairs}), parts)
         found |= holding([r for r in pairs if may_repeat(r, r[0]) and not _broken(sample, r, max_violations)])
     finally:
         codes.unpersist()
