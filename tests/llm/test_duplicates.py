@@ -183,6 +183,20 @@ def test_bounded_edits_by_the_whole_table(most):
         assert lines.within_edits(a, b, most) == (distance(a, b) <= most)
 
 
+def test_lines_meet_by_their_own_words_not_by_a_common_one_said_often():
+    texts = [own * 20 + ["the"] * 20 for own in (["oak"], ["elm"])]
+    texts.append([*texts[0][:30], "ash", *texts[0][31:]])
+    words = lines.Words(pa.array([" ".join(text) for text in texts]))
+    common = lines.Words(pa.array([" ".join(["the"] * 40)])).runs(np.arange(1))[1]
+    frequent = np.zeros(2**lines.SLOT_BITS, np.uint8)
+    frequent[common >> np.uint64(lines.RUN_BITS - lines.SLOT_BITS)] = 1
+    line, runs = lines.first_runs(words, np.arange(3), frequent)
+    oak, elm, near = (set(runs[line == i].tolist()) for i in range(3))
+    assert oak & near and not oak & elm
+    oak, elm, near = words.signs(np.arange(3)).tolist()
+    assert (oak ^ near).bit_count() <= 2 and (oak ^ elm).bit_count() > 4
+
+
 def test_lines_of_odd_documents(odd_docs, no_docs):
     got = lines.drop_repeated_lines(odd_docs)
     assert got.columns == [*odd_docs.columns, "n_lines", "n_dropped"]

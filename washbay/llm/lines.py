@@ -11,8 +11,9 @@ whole line. The earliest line stays. Digests and deletion keys have 128 bits and
 
 Lines that may differ in more words are met by their runs of ``RUN`` words. An edit changes ``RUN`` of them at
 most, so under any common order of all runs, the first that two near lines share is among the
-first ``RUN`` times the edits, and one, of each. Frequent runs come last in that order. The edit distance
-of lines that meet is then verified.
+first ``RUN`` times the edits, and one, of each. Frequent runs come last in that order. Equal runs of a line
+are told apart by their number, or lines that say a common word over and over would all meet. The edit distance of lines that
+meet is then verified.
 
 Keys of all lines of a slice of texts are computed together, by column.
 """
@@ -38,14 +39,16 @@ FACTORS = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 WORDS_PER_EDIT, RUN = 20, 3
 #: Bytes of a word from which on it is hashed by itself.
 LONG_WORD = 64
-#: Bits of a run's key, and of those the ones that tell whether it may be frequent.
-RUN_BITS, SLOT_BITS = 38, 20
+#: Bits of a run's key, and of those the ones that tell how frequent it may be.
+RUN_BITS, SLOT_BITS = 37, 20
 #: Bytes of text whose lines are keyed at a time.
 KEYED_BYTES = 1_000_000
 #: Lines whose places may be broadcast to the texts (about 40 bytes each); more are joined by a shuffle.
 BROADCAST_LINES = 100_000
-#: One document in so many tells which runs are frequent, and a run is from so many of its lines on.
-SAMPLED, FREQUENT = 16, 8
+#: One document in so many tells which runs are frequent: those in so many of its lines, more so in more lines.
+SAMPLED, FREQUENT = 16, (8, 64, 512)
+#: Pairs of lines that a task compares.
+TASK_PAIRS = 10_000
 
 
 def split_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -82,6 +85,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
+def numbered(line: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, key) of all ``keys`` of ``RUN_BITS`` bits, by line. The second of equal keys in a line gets another key than the first, and so on."""
+    found = np.sort((line.astype(np.uint64) << np.uint64(RUN_BITS)) | keys)
+    first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+    nth = np.arange(len(found)) - np.repeat(first, np.diff(np.append(first, len(found))))
+    mixed = ((found & np.uint64(2**RUN_BITS - 1)) + (nth.astype(np.uint64) << np.uint64(RUN_BITS)) + np.uint64(1)) * np.uint64(FACTORS[1])
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(FACTORS[0])
+    return (found >> np.uint64(RUN_BITS)).astype(np.int64), mixed >> np.uint64(64 - RUN_BITS)
+
+
 class Words:
     """The words of many lines as one array of hashes; ``starts`` and ``sizes`` tell each line's part of it."""
 
@@ -96,7 +109,7 @@ class Words:
         return Sums(word_hashes(self._words, FACTORS[which]) if which else self.codes, FACTORS[which])
 
     def runs(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(line, key) of the distinct runs of ``RUN`` words in ``lines``, as indices into it."""
+        """(line, key) of all runs of ``RUN`` words in ``lines``, as indices into it. Equal runs of a line have different keys."""
         count = np.maximum(self.sizes[lines] - RUN + 1, 0)
         line = np.repeat(np.arange(len(lines)), count)
         at = np.arange(len(line)) + (self.starts[lines] - (np.cumsum(count) - count))[line]
@@ -104,12 +117,20 @@ class Words:
         for i in range(RUN):
             keys = (keys ^ self.codes[at + i]) * np.uint64(FACTORS[0])
             keys ^= keys >> np.uint64(32)
-        return line, keys >> np.uint64(64 - RUN_BITS)
+        return numbered(line, keys >> np.uint64(64 - RUN_BITS))
 
     def signs(self, lines: np.ndarray) -> np.ndarray:
-        """One bit for each of 64 slots: whether an odd number of words falls there. A word inserted or deleted flips one bit, a replaced word two at most."""
-        bits = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << (self.codes & np.uint64(63))))
-        return bits[self.starts[lines]] ^ bits[self.starts[lines] + self.sizes[lines]]
+        """One bit for each of 64 slots: whether an odd number of words falls there. A word inserted or deleted flips one bit, a replaced word two at most.
+
+        Equal words of a line fall in slots of their own, as they would cancel out in one.
+        """
+        sizes = self.sizes[lines]
+        ends = np.cumsum(sizes)
+        line = np.repeat(np.arange(len(lines)), sizes)
+        at = np.arange(len(line)) + (self.starts[lines] - (ends - sizes))[line]
+        keys = numbered(line, self.codes[at] >> np.uint64(64 - RUN_BITS))[1]
+        bits = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << (keys & np.uint64(63))))
+        return bits[ends - sizes] ^ bits[ends]
 
 
 class Sums:
@@ -182,7 +203,7 @@ def within_edits(a: list[bytes], b: list[bytes], most: int) -> bool:
 
 
 def _frequent_runs(docs: DataFrame) -> np.ndarray:
-    """A table by the first bits of a run's key: whether such runs are frequent in a sample of the documents.
+    """A table by the first bits of a run's key: how frequent such runs are in a sample of the documents, from 0 to 3.
 
     It only sets the order of runs, so any table gives the same result, at another cost.
     """
@@ -194,10 +215,10 @@ def _frequent_runs(docs: DataFrame) -> np.ndarray:
             yield pa.record_batch([pa.array(runs.view(np.int64)), pa.array(counts)], names=["run", "n"])
 
     some = docs.where(F.pmod("key", F.lit(SAMPLED)) == 0).select("text").mapInArrow(run, "run long, n long")
-    often = some.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
-    slots = often.select(F.shiftright("run", RUN_BITS - SLOT_BITS).alias("slot")).distinct().toPandas()["slot"]  # 2^20 at most
-    table = np.zeros(2**SLOT_BITS, bool)
-    table[slots.to_numpy(np.int64)] = True
+    often = some.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT[0])
+    slots = often.groupBy(F.shiftright("run", RUN_BITS - SLOT_BITS).alias("slot")).agg(F.max("n").alias("n")).toPandas()  # 2^20 at most
+    table = np.zeros(2**SLOT_BITS, np.uint8)
+    table[slots["slot"].to_numpy(np.int64)] = np.searchsorted(FREQUENT, slots["n"].to_numpy(np.int64), side="right")
     return table
 
 
@@ -205,9 +226,9 @@ def first_runs(words: Words, lines: np.ndarray, frequent: np.ndarray) -> tuple[n
     """(line, key) of the runs of which near lines share one at least, by line; ``lines`` may all differ in two words or more."""
     line, keys = words.runs(lines)
     late = frequent[keys >> np.uint64(RUN_BITS - SLOT_BITS)].astype(np.uint64)
-    # Sorted as one number: line, whether frequent, key. A text has no room for 2^25 lines that are long enough.
-    found = distinct((line.astype(np.uint64) << np.uint64(RUN_BITS + 1)) | (late << np.uint64(RUN_BITS)) | keys)
-    line = (found >> np.uint64(RUN_BITS + 1)).astype(np.int64)
+    # Sorted as one number: line, how frequent, key. A text has no room for 2^25 lines that are long enough.
+    found = distinct((line.astype(np.uint64) << np.uint64(RUN_BITS + 2)) | (late << np.uint64(RUN_BITS)) | keys)
+    line = (found >> np.uint64(RUN_BITS + 2)).astype(np.int64)
     place = np.arange(len(line)) - np.searchsorted(line, np.arange(len(lines)))[line]
     kept = place <= RUN * (words.sizes[lines] // WORDS_PER_EDIT)[line]
     return line[kept], (found[kept] & np.uint64(2**RUN_BITS - 1)).view(np.int64)
@@ -343,7 +364,8 @@ def _far_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataFr
         places = folder.write(lines.select("id", "place").join(either, "id"), f"places-{low}")
         found = _asked(docs, places, "id").mapInArrow(pick, "id long, text string")
         text = folder.write(found.dropDuplicates(["id"]), f"texts-{low}")  # rows may repeat
-        both = pairs.join(text, "id").join(text.toDF("earlier_id", "earlier_text"), "earlier_id")
+        dealt = pairs.repartition(1 + pairs.count() // TASK_PAIRS)  # few bytes, but much work
+        both = dealt.join(text, "id").join(text.toDF("earlier_id", "earlier_text"), "earlier_id")
         near = folder.write(both.select("id", "text", "earlier_text").mapInArrow(verify, "id long").distinct(), f"near-{low}")
         repeats = repeats.union(near)
         open_lines = folder.write(asking.where(F.col("rank") > high).join(near, "id", "left_anti"), f"open-{high}")
