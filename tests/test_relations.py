@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from washbay.jobs import relations
+from washbay.operators import links
 from washbay.operators.formats import text_formats
 from washbay.operators.gaps import missing_together
 from washbay.operators.links import find_links
@@ -112,3 +113,16 @@ def test_links_between_tables(spark, data_root, tables):
     assert got == links_by_counting({t: read(spark, folder, t) for t in relations.LINKED_TABLES})
     assert ("ratings", "movie_id", "movies", "movie_id") in {r[:4] for r in got}
     assert find_links({"none": spark.createDataFrame([("x",)], "a string")}) == []
+
+
+def test_links_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    keys = spark.range(3000).withColumnRenamed("id", "key")
+    uses = spark.range(9000).selectExpr("IF(id < 4000, 7, id % 3100) AS ref", "id % 5 AS few")
+    tables = {"keys": keys, "uses": uses}
+    want = find_links(tables, min_known=0.9)
+    assert [r[:4] for r in want] == [("uses", "ref", "keys", "key")]
+    monkeypatch.setattr(links, "TASK_VALUES", 500)
+    assert find_links(tables, min_known=0.9) == want
+    counts = links._count_values(uses.selectExpr("ref AS v"), 3000)
+    assert counts.rdd.getNumPartitions() == 7
+    assert {tuple(r) for r in counts.collect()} == {tuple(r) for r in uses.groupBy("ref").count().collect()}

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -11,6 +15,28 @@ from washbay.storage import RunFolder
 
 #: Sketches this large miss a share by 0.02 at most, but for one in many thousands.
 SKETCH_LOG_SIZE, MARGIN = 14, 0.1
+#: Distinct values that a task counts or joins, about. Left to their bytes, which are few, a task would get many more in large tables.
+TASK_VALUES = 1_000_000
+
+
+def _count_values(values: DataFrame, distinct: float) -> DataFrame:
+    """(v, n) of the column v, which has about so many ``distinct`` values."""
+    if distinct <= TASK_VALUES:
+        return values.groupBy("v").agg(F.count("*").alias("n"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in chain(batches, [None]):
+            if held and (batch is None or sum(map(len, held)) >= TASK_VALUES):
+                found = pa.chunked_array(held).value_counts()
+                yield pa.record_batch([found.field("values"), found.field("counts")], names=["v", "n"])
+                held = []
+            if batch is not None:
+                held.append(batch.column("v"))
+
+    # Counted in parts first, so that a frequent value is few rows to the task that gets it.
+    parts = values.mapInArrow(count, "v long, n long").repartition(1 + int(distinct // TASK_VALUES), "v")
+    return parts.groupBy("v").agg(F.sum("n").alias("n"))
 
 
 def find_links(
@@ -47,14 +73,18 @@ def find_links(
     if not likely:
         return []
     wanted, counts = {c for pair in likely for c in pair}, None
+    about = {r["c"]: r["size"] for r in sketches.select("c", "size").collect()}
     for i, (table, c) in enumerate(columns):
         if i in wanted:
-            one = tables[table].where(col(c).isNotNull()).groupBy(col(c).cast("long").alias("v")).agg(F.count("*").alias("n")).select(F.lit(i).alias("c"), "v", "n")
+            present = tables[table].where(col(c).isNotNull()).select(col(c).cast("long").alias("v"))
+            one = _count_values(present, about[i]).select(F.lit(i).alias("c"), "v", "n")
             counts = one if counts is None else counts.unionAll(one)
     counts = folder.write(counts, "values")
     sizes = {r["c"]: (r["rows"], r["distinct"]) for r in counts.groupBy("c").agg(F.sum("n").alias("rows"), F.count("*").alias("distinct")).collect()}
     tied = spark.createDataFrame(likely, "c int, k int")
     keyed = counts.select(F.col("c").alias("k"), "v").join(F.broadcast(tied), "k")
+    if (tasks := 1 + sum(distinct for _, distinct in sizes.values()) // TASK_VALUES) > 1:
+        counts, keyed = counts.repartition(tasks, "c", "v"), keyed.repartition(tasks, "c", "v")
     met = counts.join(keyed, ["c", "v"]).groupBy("c", "k").agg(F.sum("n").alias("rows"), F.count("*").alias("distinct")).collect()
     best: dict[int, tuple] = {}
     for r in met:
