@@ -64,6 +64,15 @@ def test_words_are_split_by_column_and_forgotten_in_time(monkeypatch):
         assert len(encode.letters.strings) <= 4
 
 
+def test_packing_with_room_for_few_words_gives_the_same(odd_docs):
+    encode = packing.WordTokens(TOKENIZER, remembered=4)
+    for text in ["one two three", "four five two", "six seven eight nine"]:
+        encode(pa.array([text]))
+        assert len(encode.letters.strings) <= 4
+    few, many = (packing.pack(odd_docs, TOKENIZER, end_id=2, window=256, remembered=n).collect() for n in (3, None))
+    assert sorted(map(str, few)) == sorted(map(str, many))
+
+
 def test_every_token_of_odd_documents_is_packed_once(odd_docs, no_docs):
     rows = packing.pack(odd_docs, TOKENIZER, end_id=2, window=256).collect()
     whole = Tokenizer.from_file(TOKENIZER)

@@ -104,9 +104,9 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     return pack_documents(load(spark, folder, "documents"), tokenizers)
 
 
-def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizers: str | None = None, remembered: int | None = None) -> DataFrame:
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(docs, path, end_id=2, window=4096)
+    return packing.pack(docs, path, end_id=2, window=4096, remembered=remembered)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

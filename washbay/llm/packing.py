@@ -40,8 +40,8 @@ K1, B = 1.2, 0.75
 class Remembered:
     """Token ids of many strings, of which a worker tokenizes each distinct one once while it remembers it."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, most: int):
+        self.tokenizer, self.most = tokenizer, most
         self.strings, self.ids, self.sizes = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _learn(self, strings: pa.Array) -> None:
@@ -59,7 +59,7 @@ class Remembered:
         at = pc.index_in(coded.dictionary, value_set=self.strings)
         new = coded.dictionary.filter(pc.is_null(at))
         if len(new):
-            if len(self.strings) + len(new) > REMEMBERED:
+            if len(self.strings) + len(new) > self.most:
                 kept = np.sort(at.drop_null().to_numpy())
                 self.ids, self.sizes = take_runs(self.ids, (np.cumsum(self.sizes) - self.sizes)[kept], self.sizes[kept]), self.sizes[kept]
                 self.strings = self.strings.take(pa.array(kept))
@@ -99,12 +99,13 @@ class WordTokens:
     across white space. Words of letters alone skip the normalization once they are in lower case.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int | None = None):
+        remembered = remembered or REMEMBERED
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         full = Tokenizer.from_file(path)
         bare = Tokenizer(full.model)
         bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters, self.others = Remembered(bare), Remembered(full)
+        self.letters, self.others = Remembered(bare, remembered), Remembered(full, remembered)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of ``texts`` in a row, and how many each text has."""
@@ -122,7 +123,7 @@ class WordTokens:
         return take_runs(ids, (np.cumsum(sizes) - sizes)[index], counts), np.diff(bounds)
 
 
-def tokenized(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer: str, end_id: int, window: int, remembered: int | None = None) -> DataFrame:
     """Pieces and token counts of every document.
 
     Columns: doc_id, n_tokens (with the end id), crcs (CRC-32 of each piece's ids), terms and counts (distinct ids and
@@ -130,8 +131,9 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> Data
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = kept_by_worker(tokenizer, lambda: WordTokens(tokenizer))  # one memory of words per worker
-        for rows in text_slices(batches, limit=TEXT_BYTES, keeps=tokenizer):
+        name = f"{tokenizer} {remembered}"
+        encode = kept_by_worker(name, lambda: WordTokens(tokenizer, remembered))  # one memory of words per worker
+        for rows in text_slices(batches, limit=TEXT_BYTES, keeps=name):
             ids, sizes = encode(rows.column("text"))
             crcs, terms, counts, near = [], [], [], []
             for part in np.split(ids, np.cumsum(sizes)[:-1]):
@@ -222,16 +224,17 @@ def fill_windows(sizes: np.ndarray, scores, window: int) -> Iterator[list[int]]:
         yield group
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096, remembered: int | None = None) -> DataFrame:
     """Pack all documents (doc_id, text; other columns are ignored) into sequences of at most ``window`` tokens.
 
     ``tokenizer`` is the path of a tokenizer file that drops white space, readable on every machine;
-    ``end_id`` closes each document. Returns one row per piece: doc_id, start, length, ids_crc32, doc_tokens,
+    ``end_id`` closes each document. A worker keeps the ids of about ``remembered`` words (default: ``REMEMBERED``): fewer take less memory and
+    more time, and give the same result. Returns one row per piece: doc_id, start, length, ids_crc32, doc_tokens,
     sequence_id and offset. NULL and empty texts are documents of the end id alone. Repeated rows are packed
     each for itself, and an empty table gives an empty result.
     """
     folder = RunFolder(docs.sparkSession, "packing")
-    documents = folder.write(tokenized(docs, tokenizer, end_id, window), "documents")
+    documents = folder.write(tokenized(docs, tokenizer, end_id, window, remembered), "documents")
     n_docs, n_tokens = documents.agg(F.count("*"), F.sum("n_tokens")).first()
     mean_size = (n_tokens or 0) / max(1, n_docs)
     idf = docs.sparkSession.sparkContext.broadcast(token_weights(documents, n_docs))  # bounded by the vocabulary
