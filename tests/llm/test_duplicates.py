@@ -205,3 +205,22 @@ def test_lines_of_odd_documents(odd_docs, no_docs):
         (str(r["doc_id"]), r["text"] or "") for r in odd_docs.collect()
     )
     assert lines.drop_repeated_lines(no_docs).count() == 0
+
+
+def test_lines_with_a_long_passage_in_common_meet_once(spark, monkeypatch):
+    draw = random.Random(15)
+    passage = [f"p{i}" for i in range(560)]
+    docs = [(i, " ".join([*(f"w{draw.randrange(10**6)}" for _ in range(40)), *passage])) for i in range(60)]
+    docs.append((60, docs[50][1].replace("p7 ", "")))  # near one that isn't the first with the passage
+    met, meetings = {}, lines._meetings
+
+    def counted(asking, ranked, low, high):
+        found = meetings(asking, ranked, low, high)
+        met[low] = found.count(), found.distinct().count()
+        return found
+
+    monkeypatch.setattr(lines, "SAMPLED", 1)
+    monkeypatch.setattr(lines, "_meetings", counted)
+    got = lines.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r["doc_id"] for r in got.collect() if not r["text"]} == {60}
+    assert all(rows <= 2 * pairs for low, (rows, pairs) in met.items() if low > 1) and met[2][1] > 1000

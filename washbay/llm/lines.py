@@ -319,7 +319,7 @@ def _near_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataF
             yield pa.record_batch(columns, names=["key", "second", "position", "id"])
 
     keyed = _asked(docs, candidates, "id", "first", "last").mapInArrow(run, "key long, second long, position int, id long")
-    keyed = folder.write(keyed, "deletions")
+    keyed = folder.write(keyed, "deletions", hashes=["key", "second"])
     met = keyed.join(keyed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key"), "key")
     # Lines of one length differ by a replaced word, which stands at the same position in both. A whole line meets longer ones at any position.
     whole = F.col("position") == 0
@@ -330,12 +330,26 @@ def _near_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataF
     return met.join(earliest, ["key", "second", "at"]).where(partner < F.col("id")).select("id").distinct()
 
 
+def _meetings(asking: DataFrame, ranked: DataFrame, low: int, high: int) -> DataFrame:
+    """(id, earlier_id) of lines in ``asking`` and those of rank ``low`` to ``high`` - 1 that share a run with them and may be near."""
+    renamed = {c: f"earlier_{c}" for c in ("id", "n_words", "sign", "rank", "before")}
+    earlier = ranked.where(F.col("rank").between(low, high - 1)).withColumnsRenamed(renamed)
+    edits = F.floor(F.least("n_words", "earlier_n_words") / WORDS_PER_EDIT)
+    alike = F.bit_count(F.col("sign").bitwiseXOR(F.col("earlier_sign"))) <= 2 * edits
+    alike &= F.abs(F.col("n_words") - F.col("earlier_n_words")) <= edits
+    if low > 1:
+        # Lines with a long passage in common share many runs in a row. They meet by the first of these, now or at another rank.
+        alike &= F.coalesce(F.col("before") != F.col("earlier_before"), F.lit(True))
+    return asking.join(earlier, "key").where((F.col("earlier_rank") < F.col("rank")) & alike).select("id", "earlier_id")
+
+
 def _far_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataFrame:
     """Ids of long ``lines`` (id, place, runs, n_words, sign) that are as many words as allowed, or fewer, from an earlier one."""
     order = Window.partitionBy("key").orderBy("id")
-    runs = lines.select("id", "n_words", "sign", F.explode("runs").alias("key"))
+    runs = lines.select("id", "n_words", "sign", "runs", F.posexplode("runs").alias("at", "key"))
+    runs = runs.select("id", "n_words", "sign", "key", F.get("runs", F.col("at") - 1).alias("before"))
     ranked = runs.withColumns({"rank": F.row_number().over(order), "next": F.lead("id").over(order)})
-    open_lines = folder.write(ranked.where("rank > 1 OR next IS NOT NULL").drop("next"), "ranked")
+    open_lines = folder.write(ranked.where("rank > 1 OR next IS NOT NULL").drop("next"), "ranked", hashes=["key", "before", "sign"])
     ranked, low, high, repeats = open_lines, 1, 2, lines.select("id").limit(0)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -353,13 +367,8 @@ def _far_repeats(lines: DataFrame, docs: DataFrame, folder: RunFolder) -> DataFr
 
     # Most lines are near one of the first that share a run with them, so only the others meet the later ones.
     while not (asking := open_lines.where(F.col("rank") > low)).isEmpty():
-        before = {c: f"earlier_{c}" for c in ("id", "n_words", "sign", "rank")}
-        earlier = ranked.where(F.col("rank").between(low, high - 1)).withColumnsRenamed(before)
-        edits = F.floor(F.least("n_words", "earlier_n_words") / WORDS_PER_EDIT)
-        alike = F.bit_count(F.col("sign").bitwiseXOR(F.col("earlier_sign"))) <= 2 * edits
-        alike &= F.abs(F.col("n_words") - F.col("earlier_n_words")) <= edits
-        met = asking.join(earlier, "key").where((F.col("earlier_rank") < F.col("rank")) & alike)
-        pairs = folder.write(met.select("id", "earlier_id").distinct(), f"pairs-{low}")
+        met = _meetings(asking, ranked, low, high)
+        pairs = folder.write(met.distinct(), f"pairs-{low}")
         either = pairs.select("id").union(pairs.select("earlier_id")).distinct()
         places = folder.write(lines.select("id", "place").join(either, "id"), f"places-{low}")
         found = _asked(docs, places, "id").mapInArrow(pick, "id long, text string")
@@ -389,10 +398,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 5, min_words: int = 8)
     keyed = plain_columns(docs, doc_id="doc_id", text="text").withColumn("key", row_key("doc_id", "text"))
     place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "key", "line")
     every = _lines(keyed, min_chars, min_words).select("digest", place.alias("place"), "halves", "runs", "n_words", "sign")
-    every = folder.write(every, "lines")
+    hashes = ["digest", "halves.list.element", "runs.list.element", "sign"]
+    every = folder.write(every, "lines", hashes=hashes)
     firsts = every.groupBy("digest").agg(F.min(F.struct("place", "halves", "runs", "n_words", "sign")).alias("first")).select("digest", "first.*")
     # Numbered by place, so that an earlier line has a smaller id, and written, so that every later read sees the same ids.
-    firsts = folder.write(firsts.orderBy("place").withColumn("id", F.monotonically_increasing_id()), "distinct")
+    firsts = folder.write(firsts.orderBy("place").withColumn("id", F.monotonically_increasing_id()), "distinct", hashes=hashes)
     near, far = _near_repeats(firsts, keyed, folder), _far_repeats(firsts, keyed, folder)
     first = firsts.select("digest", F.col("place").alias("first"))
     copies = every.select("digest", "place").join(first, "digest").where("place <> first").select("place")
